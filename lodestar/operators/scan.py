@@ -1,11 +1,16 @@
 """Exact running totals and gapless numbering that do not funnel a group into one task.
 
 A window with no partition key (global numbering) or with one hot key (every strike
-on one hub) runs in a single task. Here the rows are range-partitioned on the group
-and order keys, so a large group is spread over many partitions in order. Each
-partition computes local running totals; per (group, partition) totals become
-offsets by a cumulative sum over partitions - a table of at most
-``groups + partitions`` rows - and each row adds its partition's offset.
+on one hub) runs in a single task. Here each row gets a bucket that is a
+deterministic, order-preserving function of its (group, order) key: bucket bounds
+are drawn once from a bounded sample, and a row's bucket is found by a binary search
+written as nested comparisons. A large group is thereby split over many buckets in
+order. Each (group, bucket) computes local running totals; per (group, bucket)
+totals become offsets by a cumulative sum over buckets - a table of at most
+``groups + buckets`` rows - and each row adds its bucket's offset.
+
+Because the bucket is a pure function of the row, recomputing any task after an
+executor loss gives the same numbering.
 """
 
 from __future__ import annotations
@@ -15,49 +20,103 @@ from pyspark.sql import functions as F
 
 from lodestar.operators._cols import as_col, as_list
 
+MAX_BUCKETS = 512
+SAMPLE_PER_BUCKET = 20
+
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return max(1, min(buckets, MAX_BUCKETS))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(n, MAX_BUCKETS))
+
+
+def _key_struct(cols: list[Column], names: list[str]) -> Column:
+    return F.struct(*[c.alias(n) for c, n in zip(cols, names)])
+
+
+def _bounds(df: DataFrame, key: Column, n: int) -> list:
+    """Up to ``n - 1`` ascending bucket bounds from a sample of at most
+    ``SAMPLE_PER_BUCKET * n`` keys (a bounded collect)."""
+    if n <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    cap = SAMPLE_PER_BUCKET * n
+    frac = min(1.0, 2.0 * cap / total)
+    sample = (df.select(key.alias("_k")).sample(False, frac, seed=17).limit(cap)
+              .orderBy("_k").collect())
+    keys = [r["_k"] for r in sample]
+    if not keys:
+        return []
+    step = len(keys) / n
+    picked = []
+    for i in range(1, n):
+        k = keys[min(len(keys) - 1, int(i * step))]
+        if not picked or k != picked[-1]:
+            picked.append(k)
+    return picked
+
+
+def _literal(row, names: list[str], types: list[str]) -> Column:
+    return F.struct(*[F.lit(row[i]).cast(t).alias(nm) for i, (nm, t) in enumerate(zip(names, types))])
+
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _search(key: Column, bounds: list, lo: int, hi: int, names, types) -> Column:
+    """Bucket index in [lo, hi]: the number of bounds <= key, by binary search."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key < _literal(bounds[mid - 1], names, types),
+                  _search(key, bounds, lo, mid - 1, names, types)).otherwise(
+        _search(key, bounds, mid, hi, names, types))
 
 
 def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
                   partition_by: list | str | None = None, name: str = "running",
-                  partitions: int | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` (1 per row when ``None``) within
     ``partition_by`` groups, in ``order_by`` order, as a ``bigint`` column ``name``.
 
-    ``order_by`` must be a total order within each group (end it with a unique key);
-    rows are then numbered or summed exactly and repeatably.
+    ``order_by`` must be a total order within each group (end it with a unique key)
+    and group and order keys must not be null; rows are then numbered or summed
+    exactly and repeatably.
     """
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
     val = F.lit(1) if value is None else as_col(value)
-    n = _partitions(df, partitions)
+    n = _buckets(df, buckets)
 
-    base = df.withColumn("_val", val.cast("bigint"))
-    ranged = base.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id())
     gnames = [f"_g{i}" for i in range(len(group))]
-    ranged = ranged.select("*", *[g.alias(gn) for g, gn in zip(group, gnames)])
+    onames = [f"_o{i}" for i in range(len(order))]
+    base = df.select("*", val.cast("bigint").alias("_val"),
+                     *[g.alias(gn) for g, gn in zip(group, gnames)],
+                     *[o.alias(on) for o, on in zip(order, onames)])
+    knames = [*gnames, *onames]
+    types = [dict(base.dtypes)[k] for k in knames]
+    key = _key_struct([F.col(k) for k in knames], knames)
+    bounds = _bounds(base, key, n)
+    bucket = _search(key, bounds, 0, len(bounds), knames, types) if bounds else F.lit(0)
+    tagged = base.withColumn("_b", bucket.cast("int"))
 
-    local_w = (Window.partitionBy(*gnames, "_part").orderBy(*order)
+    local_w = (Window.partitionBy(*gnames, "_b").orderBy(*onames)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum("_val").over(local_w))
+    local = tagged.withColumn("_local", F.sum("_val").over(local_w))
 
-    totals = ranged.groupBy(*gnames, "_part").agg(F.sum("_val").alias("_ptotal"))
-    before = (Window.partitionBy(*gnames).orderBy("_part")
+    totals = tagged.groupBy(*gnames, "_b").agg(F.sum("_val").alias("_btotal"))
+    before = (Window.partitionBy(*gnames).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*gnames, "_part",
-                            F.coalesce(F.sum("_ptotal").over(before), F.lit(0)).alias("_offset"))
-    keys = [*gnames, "_part"]
-    joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in keys], "inner")
-    return joined.select(*[local[c] for c in df.columns],
+    offsets = totals.select(*gnames, "_b",
+                            F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_offset"))
+    keys = [*gnames, "_b"]
+    joined = local.join(offsets, keys, "inner")
+    return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
 
 
 def sequence_number(df: DataFrame, order_by: list, name: str = "seq",
-                    partitions: int | None = None) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Number all rows 1..n without gaps or repeats in ``order_by`` order (which must
-    be a total order)."""
-    return running_total(df, order_by, None, None, name, partitions)
+    be a total order of non-null keys)."""
+    return running_total(df, order_by, None, None, name, buckets)

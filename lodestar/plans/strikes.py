@@ -239,3 +239,146 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("struck_at", "strike_id", "attacker_id", "_run", "start_hp")).alias("_k"))
     return first.select(F.col("target_id").alias("combatant_id"), "_k.strike_id", "_k.attacker_id",
                         "_k.struck_at", "_k.start_hp", F.col("_k._run").alias("damage_at_kill"))
+
+
+_DEDUP = "dedup AS (SELECT DISTINCT * FROM strikes)"
+_COUNTED = "counted AS (SELECT * FROM dedup WHERE amount IS NOT NULL AND amount >= 0)"
+_WEAPON = "lower(regexp_replace(weapon, '^\\s+|\\s+$', '', 'g'))"
+
+STRIKE_DEDUP_SQL = "SELECT DISTINCT * FROM strikes"
+
+STRIKE_VALIDATION_SQL = f"""
+WITH {_DEDUP}
+SELECT * FROM (
+  SELECT s.strike_id, s.battle_id,
+    CASE WHEN s.amount IS NULL THEN 'amount_null'
+         WHEN s.amount < 0 THEN 'amount_negative'
+         WHEN s.weapon IS NULL OR {_WEAPON} NOT IN ('melee', 'ranged') THEN 'weapon_unknown'
+         WHEN t.combatant_id IS NULL THEN 'target_missing'
+         WHEN a.combatant_id IS NULL THEN 'attacker_missing'
+         WHEN t.battle_id IS DISTINCT FROM s.battle_id OR a.battle_id IS DISTINCT FROM s.battle_id
+           THEN 'battle_mismatch' END AS reason
+  FROM dedup s LEFT JOIN combatants t ON t.combatant_id = s.target_id
+  LEFT JOIN combatants a ON a.combatant_id = s.attacker_id)
+WHERE reason IS NOT NULL
+"""
+
+STRIKE_SAMPLE_SQL = """
+SELECT * FROM strikes
+WHERE CAST('0x' || substr(md5('42:' || CAST(strike_id AS VARCHAR)), 1, 8) AS BIGINT) % 10 = 5
+"""
+
+DAMAGE_TAKEN_BY_TARGET_SQL = f"""
+WITH {_DEDUP}, {_COUNTED}
+SELECT target_id, count(*) AS n_strikes, CAST(sum(amount) AS BIGINT) AS damage,
+       min(struck_at) AS first_struck_at, max(struck_at) AS last_struck_at
+FROM counted GROUP BY target_id
+"""
+
+DAMAGE_DEALT_BY_ATTACKER_SQL = f"""
+WITH {_DEDUP}, {_COUNTED},
+per AS (
+  SELECT attacker_id, count(*) AS n_strikes,
+    CAST(coalesce(sum(amount) FILTER (WHERE {_WEAPON} = 'melee'), 0) AS BIGINT) AS melee_damage,
+    CAST(coalesce(sum(amount) FILTER (WHERE {_WEAPON} = 'ranged'), 0) AS BIGINT) AS ranged_damage,
+    CAST(coalesce(sum(amount) FILTER (WHERE weapon IS NULL OR {_WEAPON} NOT IN ('melee', 'ranged')), 0)
+         AS BIGINT) AS other_damage
+  FROM counted GROUP BY attacker_id)
+SELECT *, melee_damage + ranged_damage + other_damage AS total_damage FROM per
+"""
+
+BATTLE_ROUND_TOTALS_SQL = f"""
+WITH {_DEDUP},
+per AS (
+  SELECT battle_id, round, count(*) AS n_strikes,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount >= 0), 0) AS BIGINT) AS damage
+  FROM dedup GROUP BY battle_id, round)
+SELECT *, CAST(sum(damage) OVER (PARTITION BY battle_id ORDER BY round) AS BIGINT) AS cumulative_damage
+FROM per
+"""
+
+LATE_STRIKES_SQL = f"""
+WITH {_DEDUP}
+SELECT strike_id, battle_id, (epoch_us(logged_at) - epoch_us(struck_at)) / 1e6 AS delay_seconds
+FROM dedup WHERE epoch_us(logged_at) - epoch_us(struck_at) > 600000000
+"""
+
+FIRST_STRIKE_PER_BATTLE_SQL = f"""
+WITH {_DEDUP}
+SELECT DISTINCT ON (battle_id) battle_id, strike_id, attacker_id, target_id, struck_at
+FROM dedup ORDER BY battle_id, struck_at, strike_id
+"""
+
+TOP_ATTACKERS_PER_BATTLE_SQL = f"""
+WITH {_DEDUP}, {_COUNTED},
+per AS (SELECT battle_id, attacker_id, CAST(sum(amount) AS BIGINT) AS damage FROM counted GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY battle_id ORDER BY damage DESC, attacker_id) AS rk
+           FROM per)
+SELECT battle_id, CAST(rk AS INTEGER) AS rank, attacker_id, damage FROM ranked WHERE rk <= 3
+"""
+
+TARGET_SHARE_IN_BATTLE_SQL = f"""
+WITH {_DEDUP}, {_COUNTED},
+per AS (SELECT battle_id, target_id, CAST(sum(amount) AS BIGINT) AS damage FROM counted GROUP BY ALL)
+SELECT battle_id, target_id, damage,
+  CAST(rank() OVER (PARTITION BY battle_id ORDER BY damage DESC) AS INTEGER) AS rank,
+  CASE WHEN sum(damage) OVER (PARTITION BY battle_id) <> 0
+       THEN damage / sum(damage) OVER (PARTITION BY battle_id) END AS share
+FROM per
+"""
+
+REALM_DAILY_DAMAGE_SQL = f"""
+WITH {_DEDUP}
+SELECT b.realm, CAST(s.struck_at AS DATE) AS day, count(*) AS n_strikes,
+  CAST(coalesce(sum(s.amount) FILTER (WHERE s.amount >= 0), 0) AS BIGINT) AS damage,
+  count(DISTINCT s.battle_id) AS n_battles
+FROM dedup s LEFT JOIN battles b USING (battle_id) GROUP BY ALL
+"""
+
+STRIKES_OUTSIDE_BATTLE_TIME_SQL = f"""
+WITH {_DEDUP}
+SELECT s.strike_id, s.battle_id, s.struck_at,
+  CASE WHEN s.struck_at < b.started_at THEN 'before' ELSE 'after' END AS side
+FROM dedup s JOIN battles b USING (battle_id)
+WHERE s.struck_at < b.started_at OR (b.ended_at IS NOT NULL AND s.struck_at > b.ended_at)
+"""
+
+WEAPON_REACH_MISMATCH_SQL = f"""
+WITH {_DEDUP}
+SELECT * FROM (
+  SELECT s.strike_id, s.attacker_id, {_WEAPON} AS weapon, c.dist,
+    CASE WHEN c.dist <= 10 THEN 'near' WHEN c.dist <= 110 THEN 'far' ELSE 'out' END AS reach
+  FROM dedup s JOIN combatants c ON c.combatant_id = s.attacker_id WHERE c.dist IS NOT NULL)
+WHERE (weapon = 'melee' AND reach <> 'near') OR (weapon = 'ranged' AND reach <> 'far')
+"""
+
+
+def _damage_by_race_sql() -> str:
+    from lodestar.plans.combatants import _CLEAN
+    return f"""
+WITH {_DEDUP}, {_COUNTED}, {_CLEAN}
+SELECT a.race AS attacker_race, t.race AS target_race, count(*) AS n_strikes,
+       CAST(sum(s.amount) AS BIGINT) AS damage
+FROM counted s LEFT JOIN clean a ON a.combatant_id = s.attacker_id
+LEFT JOIN clean t ON t.combatant_id = s.target_id GROUP BY ALL
+"""
+
+
+def _killing_strikes_sql() -> str:
+    from lodestar.plans.combatants import _AFTER
+    return f"""
+WITH {_AFTER},
+victims AS (SELECT a.combatant_id, c.hp AS start_hp FROM after a JOIN combatants c USING (combatant_id)
+            WHERE a.alive_before AND NOT coalesce(a.alive, true)),
+run AS (
+  SELECT d.*, v.start_hp,
+    sum(d.amount) OVER (PARTITION BY d.target_id ORDER BY d.struck_at, d.strike_id) AS running
+  FROM dedup d JOIN victims v ON v.combatant_id = d.target_id WHERE d.amount > 0)
+SELECT DISTINCT ON (target_id) target_id AS combatant_id, strike_id, attacker_id, struck_at, start_hp,
+  CAST(running AS BIGINT) AS damage_at_kill
+FROM run WHERE running >= start_hp ORDER BY target_id, struck_at, strike_id
+"""
+
+
+DAMAGE_BY_RACE_SQL = _damage_by_race_sql()
+KILLING_STRIKES_SQL = _killing_strikes_sql()
