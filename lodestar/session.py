@@ -1,12 +1,14 @@
 """Session helpers: a sensible default session and the shared work folder.
 
 Jobs that write tables or cut lineage need a folder every executor can reach. The
-library never invents one: it reads ``spark.checkpoint.dir`` (or the checkpoint folder
-set on the SparkContext) from the running session.
+library reads ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+SparkContext) from the running session; only a local-mode session without one gets a
+private temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +41,20 @@ def build_session(master: str | None = None, app_name: str = "lodestar",
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and job outputs, as the session names it."""
+    """The shared folder for lineage cuts and job outputs, as the session names it.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``); a machine-local
+    folder would not be visible to other executors. Only a session running in local
+    mode with no folder set gets a fresh private temporary folder.
+    """
     found = None
     try:
         found = spark.sparkContext.getCheckpointDir()
@@ -48,6 +62,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         found = None
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and _is_local(spark):
+        found = tempfile.mkdtemp(prefix="lodestar-local-")
+        spark.sparkContext.setCheckpointDir(found)
+        spark.conf.set("spark.checkpoint.dir", found)
+        found = spark.sparkContext.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder on shared storage "
