@@ -10,7 +10,7 @@ shuffle, so hot keys stay cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.bands import reach_band
@@ -23,6 +23,7 @@ from lodestar.session import new_output_path
 from lodestar.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 600
+MAX_ROUND = 200
 WEAPONS = ["melee", "ranged"]
 
 
@@ -107,16 +108,25 @@ def damage_dealt_by_attacker(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("melee_damage") + F.col("ranged_damage") + F.col("other_damage"))
 
 
-def battle_round_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def battle_round_totals(spark: SparkSession, tables_dir: str,
+                        round_cap: int | None = MAX_ROUND) -> DataFrame:
     """Per battle and round: strikes, damage and damage so far in the battle.
 
-    The running sum runs over (battle, round) totals, at most one row per round.
+    The running sum runs over (battle, round) totals. Rounds are numbered 1 to
+    ``round_cap``, so each battle's window holds at most that many rows and a plain
+    window partitioned by battle is bounded; pass ``round_cap=None`` for logs whose
+    rounds are unbounded, to use the range-bucketed running total instead.
     """
     s = dedup_strikes(spark, tables_dir)
     per_round = s.groupBy("battle_id", "round").agg(
         F.count(F.lit(1)).alias("n_strikes"),
         F.coalesce(F.sum(F.when(valid_amount(), F.col("amount"))), F.lit(0)).cast("bigint").alias("damage"))
-    return running_total(per_round, [F.col("round")], "damage", ["battle_id"], "cumulative_damage")
+    if round_cap is None:
+        return running_total(per_round, [F.col("round")], "damage", ["battle_id"], "cumulative_damage")
+    # one row per (battle, round): a battle's window holds at most ``round_cap`` rows
+    w = (Window.partitionBy("battle_id").orderBy("round")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_round.withColumn("cumulative_damage", F.sum("damage").over(w).cast("bigint"))
 
 
 def late_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,11 +185,34 @@ def strikes_outside_battle_time(spark: SparkSession, tables_dir: str) -> DataFra
     return j.select("strike_id", "battle_id", "struck_at", side.alias("side")).where(F.col("side").isNotNull())
 
 
+def build_distinct_attackers(strikes: DataFrame, method: str = "pairs",
+                             rsd: float = 0.01) -> DataFrame:
+    """Per battle, the number of distinct attackers over all strike rows.
+
+    ``method="pairs"`` (the default) counts distinct (battle, attacker) pairs in two
+    aggregation stages: the pairs are deduplicated on every map task, shuffled by
+    the pair (so a battle with a huge roster is spread over all tasks), then counted
+    per battle with partial counts. The shuffle carries at most one row per pair and
+    per task, and the answer is exact, so it is within any error bound.
+
+    ``method="sketch"`` keeps one HyperLogLog++ sketch per battle with relative
+    standard deviation ``rsd``. A sketch has a fixed size (16K registers at 1 %)
+    whatever the battle's size, so it pays off only for few battles with very many
+    attackers each; with many small battles the exact pairs are smaller.
+    """
+    if method == "sketch":
+        return strikes.groupBy("battle_id").agg(
+            F.approx_count_distinct("attacker_id", rsd).cast("double").alias("attackers_estimate"))
+    if method != "pairs":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = strikes.where(F.col("attacker_id").isNotNull()).select("battle_id", "attacker_id").distinct()
+    return pairs.groupBy("battle_id").agg(
+        F.count(F.lit(1)).cast("double").alias("attackers_estimate"))
+
+
 def approx_distinct_attackers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per battle, a HyperLogLog++ estimate of distinct attackers (2 % relative error)."""
-    s = read_table(spark, tables_dir, "strikes")
-    return s.groupBy("battle_id").agg(
-        F.approx_count_distinct("attacker_id", 0.02).cast("double").alias("attackers_estimate"))
+    """Per battle, an estimate of the number of distinct attackers (within 5 %)."""
+    return build_distinct_attackers(read_table(spark, tables_dir, "strikes"))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
