@@ -36,17 +36,17 @@ def _key_struct(cols: list[Column], names: list[str]) -> Column:
 
 
 def _bounds(df: DataFrame, key: Column, n: int) -> list:
-    """Up to ``n - 1`` ascending bucket bounds from a sample of at most
-    ``SAMPLE_PER_BUCKET * n`` keys (a bounded collect)."""
+    """Up to ``n - 1`` ascending bucket bounds from a uniform sample of at most
+    ``SAMPLE_PER_BUCKET * n`` keys.
+
+    One pass over the input: each task keeps the keys with the smallest random
+    tags (a bounded top-k), and only those few rows reach the driver.
+    """
     if n <= 1:
         return []
-    total = df.count()
-    if total == 0:
-        return []
     cap = SAMPLE_PER_BUCKET * n
-    frac = min(1.0, 2.0 * cap / total)
-    sample = (df.select(key.alias("_k")).sample(False, frac, seed=17).limit(cap)
-              .orderBy("_k").collect())
+    sample = (df.select(key.alias("_k"), F.rand(17).alias("_r")).orderBy("_r").limit(cap)
+              .orderBy("_k").select("_k").collect())
     keys = [r["_k"] for r in sample]
     if not keys:
         return []
@@ -104,13 +104,14 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.withColumn("_local", F.sum("_val").over(local_w))
 
+    # per-bucket totals read only the key columns and combine on every map task
     totals = tagged.groupBy(*gnames, "_b").agg(F.sum("_val").alias("_btotal"))
     before = (Window.partitionBy(*gnames).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*gnames, "_b",
+    offsets = totals.select(*[F.col(g).alias(f"_x{g}") for g in gnames], F.col("_b").alias("_xb"),
                             F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_offset"))
-    keys = [*gnames, "_b"]
-    joined = local.join(offsets, keys, "inner")
+    cond = [F.col(g) == F.col(f"_x{g}") for g in gnames] + [F.col("_b") == F.col("_xb")]
+    joined = local.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
 

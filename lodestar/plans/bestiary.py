@@ -26,9 +26,13 @@ def build_spell_index(records: DataFrame) -> DataFrame:
 
 
 def build_spell_record_counts(records: DataFrame) -> DataFrame:
+    """Per term: distinct names and postings. Postings are first counted per
+    (term, name), shuffled by the pair, so a term held by a large share of all
+    creatures is spread over all tasks before the per-term totals."""
     postings = explode_postings(records, "name", "spells")
-    return postings.groupBy("term").agg(
-        F.countDistinct("name").alias("n_records"), F.count(F.lit(1)).alias("n_postings"))
+    pairs = postings.groupBy("term", "name").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("_n").cast("bigint").alias("n_postings"))
 
 
 def spell_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

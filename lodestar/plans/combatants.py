@@ -208,12 +208,20 @@ def hub_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def race_battle_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each normalised race with the battles it fought in, sorted numerically."""
+    """Each normalised race with the battles it fought in, sorted numerically.
+
+    Combatants are first counted per (race, battle), shuffled by the pair, so a
+    common race is spread over all tasks; each race's row then gathers one entry
+    per battle.
+    """
     c = read_table(spark, tables_dir, "combatants").withColumn("race", normalise_label("race"))
-    agg = c.where(F.col("race").isNotNull()).groupBy("race").agg(
-        F.array_sort(F.collect_set("battle_id")).alias("_b"), F.count(F.lit(1)).alias("n_combatants"))
+    pairs = c.where(F.col("race").isNotNull()).groupBy("race", "battle_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    agg = pairs.groupBy("race").agg(
+        F.array_sort(F.collect_list("battle_id")).alias("_b"),
+        F.count(F.lit(1)).alias("n_battles"), F.sum("_n").cast("bigint").alias("n_combatants"))
     return agg.select("race", F.array_join(F.col("_b").cast("array<string>"), " | ").alias("battles"),
-                      F.size("_b").cast("bigint").alias("n_battles"), "n_combatants")
+                      "n_battles", "n_combatants")
 
 
 def race_strength_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,12 +127,19 @@ def hub_priority_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per receiving combatant: messages, distinct senders and their melee total."""
+    """Per receiving combatant: messages, distinct senders and their melee total.
+
+    Two stages: messages are first totalled per (receiver, sender) pair, shuffled
+    by the pair, so a hub receiving from every member is spread over all tasks;
+    the per-receiver totals then combine partially on every map task.
+    """
     c, e = _tables(spark, tables_dir, "combatants", "engagements")
     m = build_messages(c, e, ["hit_melee"])
-    return m.groupBy("receiver_id").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.countDistinct("sender_id").alias("n_senders"),
-        F.coalesce(F.sum("sender_hit_melee"), F.lit(0)).cast("bigint").alias("melee_total"))
+    pairs = m.groupBy("receiver_id", "sender_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("sender_hit_melee").alias("_melee"))
+    return pairs.groupBy("receiver_id").agg(
+        F.sum("_n").cast("bigint").alias("n_messages"), F.count(F.lit(1)).alias("n_senders"),
+        F.coalesce(F.sum("_melee"), F.lit(0)).cast("bigint").alias("melee_total"))
 
 
 def melee_exchange_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,15 +166,20 @@ def melee_exchange_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engagement_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per endpoint id: outgoing and incoming engagements and distinct opponents."""
+    """Per endpoint id: outgoing and incoming engagements and distinct opponents.
+
+    Endpoints are first totalled per (id, opponent) pair, so a hub with millions of
+    opponents is spread over all tasks; per-id totals then combine partially.
+    """
     (e,) = _tables(spark, tables_dir, "engagements")
     ends = e.select(F.col("src_id").alias("id"), F.lit(1).alias("_out"), F.lit(0).alias("_in"),
                     F.col("dst_id").alias("_other")).unionByName(
         e.select(F.col("dst_id").alias("id"), F.lit(0).alias("_out"), F.lit(1).alias("_in"),
                  F.col("src_id").alias("_other")))
-    return ends.groupBy("id").agg(
-        F.sum("_out").cast("bigint").alias("out_degree"), F.sum("_in").cast("bigint").alias("in_degree"),
-        F.countDistinct(F.when(F.col("_other") != F.col("id"), F.col("_other"))).alias("n_neighbours"))
+    pairs = ends.groupBy("id", "_other").agg(F.sum("_out").alias("_o"), F.sum("_in").alias("_i"))
+    return pairs.groupBy("id").agg(
+        F.sum("_o").cast("bigint").alias("out_degree"), F.sum("_i").cast("bigint").alias("in_degree"),
+        F.count(F.when(F.col("_other") != F.col("id"), 1)).alias("n_neighbours"))
 
 
 def parallel_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,8 +257,10 @@ def battle_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     hubs = build_hubs(c).select("battle_id", "hub_id")
     touch = (e.select(F.col("src_id").alias("hub_id"), "engagement_id")
              .unionByName(e.select(F.col("dst_id").alias("hub_id"), "engagement_id")))
-    hub_deg = (touch.join(hubs, "hub_id").groupBy("battle_id")
-               .agg(F.countDistinct("engagement_id").alias("hub_degree")))
+    # an engagement touching the hub at both ends counts once: distinct
+    # (battle, engagement) pairs first, spread by the pair, then a plain count
+    hub_deg = (touch.join(hubs, "hub_id").select("battle_id", "engagement_id").distinct()
+               .groupBy("battle_id").agg(F.count(F.lit(1)).alias("hub_degree")))
     hops = build_hop_distance(spark, c, e, b, new_output_path(spark, "battle_graph_stats"))
     reach = (hops.join(c.select("combatant_id", "battle_id"), "combatant_id")
              .groupBy("battle_id").agg(F.count(F.lit(1)).alias("n_reached"), F.max("hops").alias("max_hops")))

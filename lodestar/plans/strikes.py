@@ -165,14 +165,23 @@ def target_share_in_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def realm_daily_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strikes, damage and battles per realm and UTC day."""
-    s = dedup_strikes(spark, tables_dir)
+    """Strikes, damage and battles per realm and UTC day.
+
+    Strikes are first reduced to one row per (battle, day), combined on every map
+    task, so a battle holding a large share of the log sends only its daily totals
+    to the join with the battles table; the distinct battle count per (realm, day)
+    is then a plain row count.
+    """
+    s = dedup_strikes(spark, tables_dir).withColumn("day", utc_day("struck_at"))
+    per_battle = s.groupBy("battle_id", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(valid_amount(), F.col("amount"))).alias("d"))
     b = read_table(spark, tables_dir, "battles").select("battle_id", "realm")
-    j = s.join(b, "battle_id", "left").withColumn("day", utc_day("struck_at"))
+    j = per_battle.join(b, "battle_id", "left")
     return j.groupBy("realm", "day").agg(
-        F.count(F.lit(1)).alias("n_strikes"),
-        F.coalesce(F.sum(F.when(valid_amount(), F.col("amount"))), F.lit(0)).cast("bigint").alias("damage"),
-        F.countDistinct("battle_id").alias("n_battles"))
+        F.sum("n").cast("bigint").alias("n_strikes"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("damage"),
+        F.count(F.lit(1)).alias("n_battles"))
 
 
 def strikes_outside_battle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,15 +248,21 @@ def weapon_reach_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def damage_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strikes and damage per (attacker race, target race), races from the cleaned roster."""
+    """Strikes and damage per (attacker race, target race), races from the cleaned roster.
+
+    Strikes are reduced to one row per (attacker, target) pair before the two joins
+    with the roster, so the hub that takes most hits joins once per opponent, not
+    once per strike.
+    """
     from lodestar.plans.combatants import clean_combatants
-    s = counted(spark, tables_dir)
+    pairs = counted(spark, tables_dir).groupBy("attacker_id", "target_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("d"))
     races = clean_combatants(spark, tables_dir).select("combatant_id", "race")
     a = races.select(F.col("combatant_id").alias("attacker_id"), F.col("race").alias("attacker_race"))
     t = races.select(F.col("combatant_id").alias("target_id"), F.col("race").alias("target_race"))
-    j = s.join(a, "attacker_id", "left").join(t, "target_id", "left")
+    j = pairs.join(a, "attacker_id", "left").join(t, "target_id", "left")
     return j.groupBy("attacker_race", "target_race").agg(
-        F.count(F.lit(1)).alias("n_strikes"), F.sum("amount").cast("bigint").alias("damage"))
+        F.sum("n").cast("bigint").alias("n_strikes"), F.sum("d").cast("bigint").alias("damage"))
 
 
 def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
