@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,7 +43,8 @@ def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, wor
         raise ValueError("max_rounds must be >= 0")
     key = key or []
     ids = ["id", *key]
-    e = edges.select("src", "dst")
+    # the edge list is written once, so no round re-derives it from its sources
+    e = _write(edges.select("src", "dst"), f"{work_path}/edges")
     state = _write(seeds.select(*ids, "value"), f"{work_path}/state-0")
     frontier = state
     rounds = 0
@@ -66,3 +67,160 @@ def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, wor
                   .select(*ids, F.coalesce(F.col("_new"), F.col("value")).alias("value")))
         state = _write(merged, f"{work_path}/state-{slot + 1}")
     return state, rounds
+
+
+def _round_messages(edges: DataFrame, state: DataFrame, id_col: str, src: str, dst: str,
+                    cols: list[str]) -> DataFrame:
+    """Both-way messages along ``edges``, each carrying the sender's and the
+    receiver's ``cols`` as ``sender_*`` and ``receiver_*``."""
+    from lodestar.operators.graph import graph_triplets
+
+    trip = graph_triplets(edges, state, id_col, src, dst, [], cols)
+
+    def msg(to: str, frm: str) -> Column:
+        return F.struct(F.col(to).alias("receiver_id"), F.col(frm).alias("sender_id"),
+                        *[F.col(f"{'src' if frm == src else 'dst'}_{c}").alias(f"sender_{c}") for c in cols],
+                        *[F.col(f"{'src' if to == src else 'dst'}_{c}").alias(f"receiver_{c}") for c in cols])
+
+    return trip.select(F.inline(F.array(msg(dst, src), msg(src, dst))))
+
+
+def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, work_path: str, *,
+                  cols: list[str], send: dict[str, Column], aggs: list[Column],
+                  updates: dict[str, Column], active: Column | None = None,
+                  where: Column | None = None, keep: Column | None = None,
+                  id_col: str = "id", src: str = "src", dst: str = "dst",
+                  max_rounds: int = 200, round_col: str = "round") -> tuple[DataFrame, int]:
+    """Run a vertex program in synchronous rounds and return the final vertices and
+    the number of rounds that changed something.
+
+    Round ``r`` (1-based, available as column ``round_col``):
+
+    1. along every edge whose two endpoints satisfy ``active``, a message goes each
+       way, carrying ``sender_<c>`` and ``receiver_<c>`` for ``c`` in ``cols``, all
+       read from the state at the start of the round;
+    2. messages failing ``where`` are dropped; ``send`` adds computed message columns;
+    3. messages are merged per ``receiver_id`` with ``aggs`` (partial aggregation on
+       every map task, so a hub receiving from everyone is cheap); merged rows
+       failing ``keep`` are dropped;
+    4. receivers are updated with ``updates`` (over vertex and merged columns, all
+       evaluated from the old values); other vertices are unchanged.
+
+    The loop stops when a round leaves no merged message or after ``max_rounds``.
+    Each round's messages and state are written to ``work_path`` (shared storage)
+    and read back, so the plan stays one round deep, size estimates stay honest and
+    a lost executor costs at most the current round.
+    """
+    from lodestar.operators.graph import graph_active_edges, graph_join_vertices
+
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+    # the edge list is written once, so no round re-derives it from its sources
+    e = _write(edges.select(src, dst), f"{work_path}/edges")
+    state = _write(vertices, f"{work_path}/state-0")
+    done = 0
+    for r in range(1, max_rounds + 1):
+        live = graph_active_edges(e, state, id_col, src, dst, active) if active is not None else e
+        msgs = _round_messages(live, state, id_col, src, dst, cols).withColumn(round_col, F.lit(r))
+        if where is not None:
+            msgs = msgs.where(where)
+        if send:
+            msgs = msgs.withColumns(send)
+        merged = msgs.groupBy("receiver_id").agg(*aggs)
+        if keep is not None:
+            merged = merged.where(keep)
+        slot = r % 2
+        merged = _write(merged, f"{work_path}/messages-{slot}")
+        if merged.isEmpty():
+            break
+        done = r
+        stepped = graph_join_vertices(state.withColumn(round_col, F.lit(r)), merged, id_col,
+                                      "receiver_id", updates).drop(round_col)
+        state = _write(stepped, f"{work_path}/state-{slot + 1}")
+    return state, done
+
+
+def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame, work_path: str, *,
+                     cols: list[str], blow: Column, eligible: Column | None = None,
+                     group: str | None = None, balance: str = "hp", active: str = "alive",
+                     cap: str = "cap", id_col: str = "id", src: str = "src", dst: str = "dst",
+                     max_rounds: int = 200) -> tuple[DataFrame, int]:
+    """Synchronous rounds of mutual debits between active neighbours, until no
+    debit is left or after ``max_rounds``; returns the final vertices and the number
+    of steps taken.
+
+    In every round each message along an edge between two active vertices (both
+    ways; ``sender_<c>`` / ``receiver_<c>`` for ``c`` in ``cols``) carries ``blow``; a
+    receiver with a known ``balance``, whose round is within its own ``cap`` and
+    for which ``eligible`` holds, loses the sum of its blows. A balance reaching 0
+    or less becomes 0 and the vertex goes inactive. ``damage_taken`` accumulates the
+    debits and ``fell_in_round`` records the round of exhaustion.
+
+    Blows depend on which vertices are active, not on balances, so between two
+    events - a vertex becoming exhausted or a cap running out - every round debits
+    the same amounts, and a step applies all rounds up to the next event at once.
+    ``group`` names a vertex column such that no edge joins two groups (for
+    instance connected components); each group then advances to its own next
+    event, so the number of steps is the largest number of events in one group,
+    not the number of distinct event rounds overall. The result equals running the
+    rounds one by one. Each step's debits and state are written to ``work_path``.
+    """
+    if max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+    # the edge list is written once, so no round re-derives it from its sources
+    e = _write(edges.select(src, dst), f"{work_path}/edges")
+    start = vertices.withColumn("_grp", F.col(group) if group else F.lit(0)).withColumn("_r", F.lit(1))
+    if "damage_taken" not in start.columns:
+        start = start.withColumn("damage_taken", F.lit(0).cast("bigint"))
+    if "fell_in_round" not in start.columns:
+        start = start.withColumn("fell_in_round", F.lit(None).cast("int"))
+    out_cols = [c for c in start.columns if c not in ("_grp", "_r")]
+    bal_type = dict(start.dtypes)[balance]
+    state = _write(start, f"{work_path}/state-0")
+    steps = 0
+    while True:
+        # only active vertices take part: both ends' flags come with the triplet join
+        actives = state.where(F.coalesce(F.col(active), F.lit(False)))
+        msgs = _round_messages(e, actives, id_col, src, dst, sorted({*cols, balance, cap, "_r", "_grp"}))
+        ok = (F.col(f"receiver_{balance}").isNotNull() & (F.col("receiver__r") <= F.col(f"receiver_{cap}"))
+              & (F.col("receiver__r") <= max_rounds))
+        if eligible is not None:
+            ok = ok & eligible
+        merged = (msgs.where(ok).withColumn("_blow", blow)
+                  .groupBy("receiver_id").agg(F.sum("_blow").cast("bigint").alias("_loss"),
+                                              F.first(f"receiver_{balance}").alias("_bal"),
+                                              F.first(f"receiver_{cap}").alias("_cap"),
+                                              F.first("receiver__r").alias("_rr"),
+                                              F.first("receiver__grp").alias("_g"))
+                  .where(F.col("_loss") > 0))
+        slot = steps % 2
+        seen = Observation(f"debits_{steps}")
+        merged.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            f"{work_path}/debits-{slot}")
+        if not seen.get.get("n"):
+            break
+        merged = spark.read.parquet(f"{work_path}/debits-{slot}")
+        # per group: rounds until its next exhaustion or cap expiry
+        to_event = F.least(F.ceil(F.col("_bal") / F.col("_loss")), F.col("_cap") - F.col("_rr") + 1,
+                           F.lit(max_rounds + 1) - F.col("_rr"))
+        leaps = merged.groupBy("_g").agg(F.min(to_event).cast("int").alias("_k"))
+        debits = merged.join(leaps, "_g").select("receiver_id", "_loss", "_k")
+        j = (state.join(leaps, state["_grp"] == leaps["_g"], "left")
+             .join(debits.select(F.col("receiver_id").alias("_dst"), F.col("_loss"),
+                                 F.col("_k").alias("_dk")), F.col(id_col) == F.col("_dst"), "left"))
+        hit = F.col("_dst").isNotNull()
+        left = F.col(balance) - F.col("_dk") * F.col("_loss")
+        dead = hit & (left <= 0)
+        new = {
+            balance: F.when(dead, F.lit(0)).when(hit, left).otherwise(F.col(balance)).cast(bal_type),
+            active: F.when(dead, F.lit(False)).otherwise(F.col(active)),
+            "damage_taken": F.when(hit, F.col("damage_taken") + F.col("_dk") * F.col("_loss"))
+                             .otherwise(F.col("damage_taken")),
+            "fell_in_round": F.when(dead, (F.col("_r") + F.col("_dk") - 1).cast("int"))
+                              .otherwise(F.col("fell_in_round")),
+            "_r": (F.col("_r") + F.coalesce(F.col("_k"), F.lit(0))).cast("int"),
+        }
+        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r"]])
+        state = _write(stepped, f"{work_path}/state-{slot + 1}")
+        steps += 1
+    return state.select(*out_cols), steps

@@ -186,3 +186,63 @@ def test_running_total_splits_a_hot_group(spark):
     got = {(r["g"], r["o"]): r["run"] for r in out.collect()}
     assert all(got[("hot", i)] == i + 1 for i in range(500))
     assert all(got[("cold", i)] == 2 * (i + 1) for i in range(7))
+
+
+def test_attrition_rounds_leap_equals_round_by_round(spark):
+    from lodestar.operators.propagate import attrition_rounds
+
+    # two separate fights: a duel decided in round 3, and a hub worn down by two
+    # members over many rounds, one of whom stops taking damage after round 2
+    v = spark.createDataFrame([
+        (1, 10, True, 4, 0, 200, 1), (2, 9, True, 3, 0, 200, 1),
+        (3, 100, True, 1, 5, 200, 3), (4, 7, True, 9, 0, 200, 3), (5, 50, True, 8, 0, 2, 3),
+    ], "id long, hp int, alive boolean, hit long, shield long, cap int, grp long")
+    e = spark.createDataFrame([(1, 2), (3, 4), (3, 5)], "src long, dst long")
+    blow = F.greatest(F.col("sender_hit") - F.col("receiver_shield"), F.lit(0))
+    for group in (None, "grp"):
+        state, steps = attrition_rounds(spark, v, e, _work(spark), cols=["hit", "shield"], blow=blow,
+                                        group=group, max_rounds=200)
+        got = {r["id"]: (r["hp"], r["alive"], r["damage_taken"], r["fell_in_round"]) for r in state.collect()}
+        # duel: 1 loses 3 per round, 2 loses 4: 2 falls in round 3 (9 -> 5 -> 1 -> 0)
+        assert got[1] == (1, True, 9, None) and got[2] == (0, False, 12, 3)
+        # 4 loses 1 per round and falls in round 7; 5 takes 1 in rounds 1 and 2 only
+        assert got[4] == (0, False, 7, 7) and got[5] == (48, True, 2, None)
+        # hub 3 loses (9-5)+(8-5) = 7 per round for 7 rounds, then 3 per round:
+        # 51 left after round 7, gone after 17 more rounds
+        assert got[3] == (0, False, 100, 24)
+        assert steps <= 4
+
+
+def test_graph_build(spark):
+    from lodestar.operators.graph import graph_build
+
+    v = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, tag string")
+    e = spark.createDataFrame([(1, 2), (1, 2), (2, 3)], "src long, dst long")
+    g = graph_build(v, e)
+    rows = {r["id"]: (r["tag"], r["added"]) for r in g.vertices.collect()}
+    assert rows == {1: ("a", False), 2: ("b", False), 3: (None, True)}
+    assert g.edges.count() == 3
+
+
+def test_graph_iterate_runs_synchronous_rounds(spark, graph):
+    from lodestar.operators.propagate import graph_iterate
+
+    v, e = graph
+    # every round, each active vertex adds up its active neighbours' balances as
+    # they were at the start of the round; two rounds
+    state, rounds = graph_iterate(
+        spark, v.select("id", "active", "balance"), e, _work(spark), cols=["balance"],
+        send={}, aggs=[F.sum("sender_balance").alias("got")],
+        updates={"balance": F.col("balance") + F.col("got")}, active=F.col("active"), max_rounds=2)
+    got = {r["id"]: r["balance"] for r in state.collect()}
+    one = {1: 100 + 13 + 40 + 31 + 50, 2: 13 + 100, 3: 40 + 100 + 31, 4: 31 + 100 + 40, 5: 50 + 100}
+    two = {1: one[1] + one[2] + one[3] + one[4] + one[5], 2: one[2] + one[1], 3: one[3] + one[1] + one[4],
+           4: one[4] + one[1] + one[3], 5: one[5] + one[1]}
+    assert rounds == 2
+    assert {k: got[k] for k in two} == two
+    assert got[6] == 0 and got[7] == 60 and got[8] == 70
+    # a program that stops sending stops the loop
+    quiet, n = graph_iterate(spark, v.select("id", "active", "balance"), e, _work(spark), cols=["balance"],
+                             send={}, aggs=[F.sum("sender_balance").alias("got")], keep=F.col("got") < 0,
+                             updates={"balance": F.col("got")}, active=F.col("active"), max_rounds=5)
+    assert n == 0 and sorted(quiet.collect()) == sorted(v.select("id", "active", "balance").collect())
