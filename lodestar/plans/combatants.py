@@ -19,7 +19,7 @@ from lodestar.operators.ledger import apply_debits, debit_totals
 from lodestar.operators.lookup import group_scalar, range_lookup
 from lodestar.operators.reduce import nearest_active
 from lodestar.operators.sampling import hash_sample
-from lodestar.session import new_output_path
+from lodestar.session import write_table
 from lodestar.sources.tables import read_table
 
 READINGS = ["hp", "hit_melee", "hit_ranged", "shield", "speed", "dist"]
@@ -28,12 +28,6 @@ BAND_COLUMNS = {"band_id": "band_id", "race": "band_race", "hp": "band_hp",
                 "shield": "band_shield", "speed": "band_speed", "dist": "band_dist"}
 
 
-def _write_back(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = new_output_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def combatant_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable one-in-ten sample of combatants by a seeded hash of their id."""
     return hash_sample(read_table(spark, tables_dir, "combatants"), "combatant_id", 10, 5, 42)
@@ -75,7 +69,7 @@ def clean_combatants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combatant_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races normalised and missing readings filled from the roster band; written as a table."""
-    return _write_back(spark, clean_combatants(spark, tables_dir), "combatant_clean")
+    return write_table(clean_combatants(spark, tables_dir), "combatant_clean")
 
 
 def combatant_reach_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +145,7 @@ def hp_after(spark: SparkSession, tables_dir: str, keep_alive_before: bool = Fal
 
 def hp_after_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combatants with all logged strikes applied to their hit points; written as a table."""
-    return _write_back(spark, hp_after(spark, tables_dir), "hp_after_strikes")
+    return write_table(hp_after(spark, tables_dir), "hp_after_strikes")
 
 
 def build_survivors(after: DataFrame) -> DataFrame:
@@ -171,19 +165,32 @@ def battle_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def battle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One overview row per battle: roster, survivors, strike volume, damage, late logging."""
+    """One overview row per battle: roster, survivors, strike volume, damage, late logging.
+
+    The log is deduplicated once and reduced to one row per (battle, target); that
+    small table is written and feeds both the hit-point debits and the per-battle
+    strike figures.
+    """
     from lodestar.plans.strikes import LATE_AFTER_SECONDS, dedup_strikes
     battles = read_table(spark, tables_dir, "battles").select("battle_id", "template", "realm")
-    surv = build_survivors(hp_after(spark, tables_dir, keep_alive_before=True)).select(
-        "battle_id", "n_combatants", "alive_after")
     s = dedup_strikes(spark, tables_dir)
     delay = F.unix_micros("logged_at") - F.unix_micros("struck_at")
     valid_amount = F.when(F.col("amount").isNotNull() & (F.col("amount") >= 0), F.col("amount"))
-    st = s.groupBy("battle_id").agg(
-        F.count(F.lit(1)).alias("n_strikes"),
-        F.coalesce(F.sum(valid_amount), F.lit(0)).cast("bigint").alias("damage"),
-        F.count(F.when(delay > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("n_late"),
-        F.min("struck_at").alias("first_struck_at"), F.max("struck_at").alias("last_struck_at"))
+    pairs = write_table(s.groupBy("battle_id", "target_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(valid_amount).alias("d"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("debit"),
+        F.count(F.when(delay > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late"),
+        F.min("struck_at").alias("first"), F.max("struck_at").alias("last")), "battle_summary")
+    totals = (pairs.where(F.col("debit").isNotNull()).groupBy(F.col("target_id").alias("combatant_id"))
+              .agg(F.sum("debit").cast("bigint").alias("damage")))
+    base = read_table(spark, tables_dir, "combatants").select(
+        "combatant_id", "battle_id", "hp", "alive", "dist", F.col("alive").alias("alive_before"))
+    surv = build_survivors(apply_debits(base, totals, "combatant_id", "hp", "alive", "dist")).select(
+        "battle_id", "n_combatants", "alive_after")
+    st = pairs.groupBy("battle_id").agg(
+        F.sum("n").alias("n_strikes"), F.coalesce(F.sum("d"), F.lit(0)).alias("damage"),
+        F.sum("late").alias("n_late"), F.min("first").alias("first_struck_at"),
+        F.max("last").alias("last_struck_at"))
     j = battles.join(surv, "battle_id", "left").join(st, "battle_id", "left")
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return j.select("battle_id", "template", "realm", z("n_combatants"), z("alive_after"),

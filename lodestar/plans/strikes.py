@@ -10,6 +10,8 @@ shuffle, so hot keys stay cheap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from lodestar.functions.time import utc_day
 from lodestar.operators.reduce import rank_desc_within, top_k_per_group
 from lodestar.operators.sampling import hash_sample
 from lodestar.operators.scan import running_total
-from lodestar.session import new_output_path
+from lodestar.session import write_table
 from lodestar.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 600
@@ -27,12 +29,6 @@ MAX_ROUND = 200
 WEAPONS = ["melee", "ranged"]
 
 
-def _write_back(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = new_output_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_dedup(strikes: DataFrame) -> DataFrame:
     """One row per strike_id (copies are identical, so any copy will do)."""
     return strikes.dropDuplicates(["strike_id"])
@@ -57,7 +53,7 @@ def counted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strike_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strike log with redelivered copies removed, written as a table."""
-    return _write_back(spark, dedup_strikes(spark, tables_dir), "strike_dedup")
+    return write_table(dedup_strikes(spark, tables_dir), "strike_dedup")
 
 
 def build_validation(dedup: DataFrame, combatants: DataFrame) -> DataFrame:
@@ -80,7 +76,7 @@ def build_validation(dedup: DataFrame, combatants: DataFrame) -> DataFrame:
 def strike_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strikes failing validation with the first failing rule; quarantined as a table."""
     bad = build_validation(dedup_strikes(spark, tables_dir), read_table(spark, tables_dir, "combatants"))
-    return _write_back(spark, bad, "strike_quarantine")
+    return write_table(bad, "strike_quarantine")
 
 
 def strike_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,9 +150,13 @@ def top_attackers_per_battle(spark: SparkSession, tables_dir: str, k: int = 3) -
 
 
 def target_share_in_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Targets ranked within each battle by damage received, with their share."""
-    per = counted(spark, tables_dir).groupBy("battle_id", "target_id").agg(
-        F.sum("amount").cast("bigint").alias("damage"))
+    """Targets ranked within each battle by damage received, with their share.
+
+    The per-(battle, target) totals are written once: the rank, the battle totals
+    and the final join all read them, and none repeats the deduplication.
+    """
+    per = write_table(counted(spark, tables_dir).groupBy("battle_id", "target_id").agg(
+        F.sum("amount").cast("bigint").alias("damage")), "target_share_in_battle")
     totals = per.groupBy("battle_id").agg(F.sum("damage").alias("_total"))
     ranked = rank_desc_within(per, ["battle_id"], "damage")
     j = ranked.join(totals, "battle_id")
@@ -269,20 +269,29 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each combatant killed by the log, the strike whose running damage first
     reached its starting hit points.
 
-    The running sum per victim is an exact range-partitioned scan, so a hub taking a
-    large share of all hits is spread over many tasks.
+    The positive deduplicated strikes are written once; the victims (alive before,
+    killed by their debit total) and their debits are read from that copy, and
+    the victims' debits are written again before the running sum, which samples
+    and scans its input more than once. The running sum per victim is an exact
+    range-bucketed scan, so a hub taking a large share of all hits is spread over
+    many tasks.
     """
-    from lodestar.plans.combatants import hp_after
-    after = hp_after(spark, tables_dir, keep_alive_before=True)
-    start = read_table(spark, tables_dir, "combatants").select("combatant_id", F.col("hp").alias("start_hp"))
-    victims = (after.where(F.coalesce(F.col("alive_before"), F.lit(False)) & ~F.coalesce(F.col("alive"), F.lit(True)))
-               .select("combatant_id").join(start, "combatant_id"))
-    debits = (dedup_strikes(spark, tables_dir).where(F.col("amount").isNotNull() & (F.col("amount") > 0))
-              .join(victims.select(F.col("combatant_id").alias("target_id"), "start_hp"), "target_id", "left_semi"))
-    run = running_total(debits.select("strike_id", "attacker_id", "target_id", "struck_at", "amount"),
-                        [F.col("struck_at"), F.col("strike_id")], "amount", ["target_id"], "_run")
-    hit = run.join(victims.select(F.col("combatant_id").alias("target_id"), "start_hp"), "target_id").where(
-        F.col("_run") >= F.col("start_hp"))
+    from lodestar.operators.ledger import apply_debits, debit_totals
+
+    run = f"killing_strikes/{uuid.uuid4().hex}"
+    pos = write_table(dedup_strikes(spark, tables_dir).where(F.col("amount").isNotNull() & (F.col("amount") > 0))
+                      .select("strike_id", "attacker_id", "target_id", "struck_at", "amount"), f"{run}/debits")
+    combatants = read_table(spark, tables_dir, "combatants").select(
+        "combatant_id", "hp", F.col("alive").alias("_before"), "alive", "dist")
+    after = apply_debits(combatants, debit_totals(pos, "target_id", "amount", out_key="combatant_id"),
+                         "combatant_id", "hp", "alive", "dist")
+    victims = (after.where(F.coalesce(F.col("_before"), F.lit(False)) & ~F.coalesce(F.col("alive"), F.lit(True)))
+               .select(F.col("combatant_id").alias("target_id")).join(
+                   combatants.select(F.col("combatant_id").alias("target_id"), F.col("hp").alias("start_hp")),
+                   "target_id"))
+    debits = write_table(pos.join(victims, "target_id"), f"{run}/victim_debits")
+    run_sum = running_total(debits, [F.col("struck_at"), F.col("strike_id")], "amount", ["target_id"], "_run")
+    hit = run_sum.where(F.col("_run") >= F.col("start_hp"))
     first = hit.groupBy("target_id").agg(
         F.min(F.struct("struck_at", "strike_id", "attacker_id", "_run", "start_hp")).alias("_k"))
     return first.select(F.col("target_id").alias("combatant_id"), "_k.strike_id", "_k.attacker_id",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lodestar",
@@ -78,3 +78,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder below the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/lodestar/{name}/{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the checkpoint folder and read it back.
+
+    Used for a job's output tables and for intermediate results read several
+    times: the written copy cuts the lineage, so the work behind it runs once and a
+    lost executor recomputes from the written files.
+    """
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
