@@ -90,7 +90,8 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
                   updates: dict[str, Column], active: Column | None = None,
                   where: Column | None = None, keep: Column | None = None,
                   id_col: str = "id", src: str = "src", dst: str = "dst",
-                  max_rounds: int = 200, round_col: str = "round") -> tuple[DataFrame, int]:
+                  max_rounds: int = 200, round_col: str = "round",
+                  scalars: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Run a vertex program in synchronous rounds and return the final vertices and
     the number of rounds that changed something.
 
@@ -106,6 +107,11 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     4. receivers are updated with ``updates`` (over vertex and merged columns, all
        evaluated from the old values); other vertices are unchanged.
 
+    ``scalars``, if given, maps the start-of-round vertices to a one-row aggregate
+    (for instance a global sum or the id of a chosen vertex); its columns are
+    attached to every vertex for that round, so ``cols``, ``send``, ``where`` and
+    ``updates`` may use them. It is evaluated once per round as a scalar subquery.
+
     The loop stops when a round leaves no merged message or after ``max_rounds``.
     Each round's messages and state are written to ``work_path`` (shared storage)
     and read back, so the plan stays one round deep, size estimates stay honest and
@@ -120,8 +126,14 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     state = _write(vertices, f"{work_path}/state-0")
     done = 0
     for r in range(1, max_rounds + 1):
-        live = graph_active_edges(e, state, id_col, src, dst, active) if active is not None else e
-        msgs = _round_messages(live, state, id_col, src, dst, cols).withColumn(round_col, F.lit(r))
+        base = state
+        if scalars is not None:
+            # a scalar subquery: evaluated once, its values inlined into the projection
+            one = scalars(state)
+            packed = one.select(F.struct(*one.columns).alias("_s")).scalar()
+            base = state.withColumn("_s", packed).select(*state.columns, "_s.*")
+        live = graph_active_edges(e, base, id_col, src, dst, active) if active is not None else e
+        msgs = _round_messages(live, base, id_col, src, dst, cols).withColumn(round_col, F.lit(r))
         if where is not None:
             msgs = msgs.where(where)
         if send:
@@ -134,8 +146,8 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
         if merged.isEmpty():
             break
         done = r
-        stepped = graph_join_vertices(state.withColumn(round_col, F.lit(r)), merged, id_col,
-                                      "receiver_id", updates).drop(round_col)
+        stepped = graph_join_vertices(base.withColumn(round_col, F.lit(r)), merged, id_col,
+                                      "receiver_id", updates).select(*state.columns)
         state = _write(stepped, f"{work_path}/state-{slot + 1}")
     return state, done
 

@@ -50,11 +50,11 @@ def host_random_assignment(spark: SparkSession, tables_dir: str, seed: int = 42)
     host = c.join(b.where(F.col("template") == "host").select("battle_id"), "battle_id", "left_semi")
     owners = host.where(F.col("slot").between(1, FRONT_LINE_SLOTS)).select("battle_id", "combatant_id")
     rear = host.where(F.col("slot") >= FRONT_LINE_SLOTS + 2).select("battle_id", "combatant_id")
-    drawn = random_assign_edges(rear, owners, "combatant_id", "combatant_id", ["battle_id"], seed)
     hubs = build_hubs(host).select("battle_id", "hub_id")
     pinned = (host.where(F.col("slot") == FRONT_LINE_SLOTS + 1).join(hubs, "battle_id")
               .select("battle_id", F.col("hub_id").alias("src_id"), F.col("combatant_id").alias("dst_id")))
-    return drawn.unionByName(pinned)
+    return random_assign_edges(rear, owners, "combatant_id", "combatant_id", ["battle_id"], seed,
+                               pinned=pinned)
 
 
 def battle_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:

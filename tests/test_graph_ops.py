@@ -246,3 +246,31 @@ def test_graph_iterate_runs_synchronous_rounds(spark, graph):
                              send={}, aggs=[F.sum("sender_balance").alias("got")], keep=F.col("got") < 0,
                              updates={"balance": F.col("got")}, active=F.col("active"), max_rounds=5)
     assert n == 0 and sorted(quiet.collect()) == sorted(v.select("id", "active", "balance").collect())
+
+
+def test_graph_iterate_with_global_scalars(spark, graph):
+    from lodestar.operators.propagate import graph_iterate
+
+    v, e = graph
+    # one round: every receiver gains the global total of active balances
+    state, rounds = graph_iterate(
+        spark, v.select("id", "active", "balance"), e, _work(spark), cols=["balance"], send={},
+        aggs=[F.count(F.lit(1)).alias("n")], updates={"balance": F.col("balance") + F.col("total")},
+        active=F.col("active"), max_rounds=1,
+        scalars=lambda s: s.where("active").agg(F.sum("balance").alias("total")))
+    got = {r["id"]: r["balance"] for r in state.collect()}
+    total = 100 + 13 + 40 + 31 + 50 + 60 + 70
+    assert rounds == 1 and state.columns == ["id", "active", "balance"]
+    assert got[1] == 100 + total and got[5] == 50 + total and got[7] == 60
+
+
+def test_random_assignment_with_pinned_pairs(spark):
+    from lodestar.operators.graph import random_assign_edges
+
+    owners = spark.createDataFrame([(1, 10), (1, 11)], "g long, id long")
+    members = spark.createDataFrame([(1, 100 + i) for i in range(10)], "g long, id long")
+    pinned = spark.createDataFrame([(1, 10, 100), (1, 11, 101)], "g long, src_id long, dst_id long")
+    out = {r["dst_id"]: r["src_id"] for r in random_assign_edges(members, owners, "id", "id", ["g"],
+                                                                  pinned=pinned).collect()}
+    assert sorted(out) == [100 + i for i in range(10)]
+    assert out[100] == 10 and out[101] == 11
