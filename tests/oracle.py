@@ -31,8 +31,9 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) + (v.utcoffset() or v.utcoffset()) * 0 - v.utcoffset()
+    if getattr(v, "tzinfo", None) is not None:
+        # an aware timestamp from DuckDB: compare as naive UTC, like Spark's values
+        return v.replace(tzinfo=None) - v.utcoffset()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
