@@ -125,6 +125,21 @@ def battle_round_totals(spark: SparkSession, tables_dir: str,
     return per_round.withColumn("cumulative_damage", F.sum("damage").over(w).cast("bigint"))
 
 
+def strike_round_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per battle, the rounds between its first and last logged round that have no
+    strike at all: holes in the log.
+
+    Distinct (battle, round) pairs are combined on every map task, so the shuffle
+    carries at most one row per round and battle; each battle then spans at most
+    its number of rounds, and the missing ones are an anti join.
+    """
+    present = dedup_strikes(spark, tables_dir).select("battle_id", "round").distinct()
+    spans = present.groupBy("battle_id").agg(F.min("round").alias("_lo"), F.max("round").alias("_hi"))
+    every = spans.select("battle_id", F.explode(F.sequence("_lo", "_hi")).alias("round"))
+    return (every.join(present, ["battle_id", "round"], "left_anti")
+            .select("battle_id", F.col("round").cast("int").alias("round")))
+
+
 def late_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strikes logged more than ten minutes after they happened."""
     s = dedup_strikes(spark, tables_dir)
@@ -354,6 +369,14 @@ SELECT *, CAST(sum(damage) OVER (PARTITION BY battle_id ORDER BY round) AS BIGIN
 FROM per
 """
 
+STRIKE_ROUND_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT battle_id, round FROM strikes),
+spans AS (SELECT battle_id, min(round) AS lo, max(round) AS hi FROM present GROUP BY battle_id)
+SELECT s.battle_id, CAST(g.round AS INTEGER) AS round
+FROM spans s, LATERAL (SELECT unnest(range(s.lo, s.hi + 1)) AS round) g
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.battle_id = s.battle_id AND p.round = g.round)
+"""
+
 LATE_STRIKES_SQL = f"""
 WITH {_DEDUP}
 SELECT strike_id, battle_id, (epoch_us(logged_at) - epoch_us(struck_at)) / 1e6 AS delay_seconds
