@@ -22,6 +22,19 @@ from lodestar.operators._cols import as_col, as_list
 
 MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 20
+# Inputs whose estimated size is at most this many bytes are summed in one window
+# per group without buckets: a task handles them easily, and the sampling job and
+# the offset join are skipped.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound for file scans, filters
+    and aggregates), or None when it is not available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -81,11 +94,19 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
 
     ``order_by`` must be a total order within each group (end it with a unique key)
     and group and order keys must not be null; rows are then numbered or summed
-    exactly and repeatably.
+    exactly and repeatably. Without an explicit ``buckets`` count, an input that
+    Catalyst estimates at no more than ``SMALL_INPUT_BYTES`` is summed by a plain
+    window per group.
     """
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
     val = F.lit(1) if value is None else as_col(value)
+    if buckets is None:
+        size = _estimated_bytes(df)
+        if size is not None and size <= SMALL_INPUT_BYTES:
+            w = (Window.partitionBy(*group).orderBy(*order)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            return df.withColumn(name, F.sum(val.cast("bigint")).over(w).cast("bigint"))
     n = _buckets(df, buckets)
 
     gnames = [f"_g{i}" for i in range(len(group))]

@@ -44,8 +44,31 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tables):
 def test_global_numbering_is_not_one_task(spark, tables):
     """Rows are numbered in a window partitioned by bucket; only the per-bucket
     totals (one row per bucket) meet in a single partition."""
-    lines = _plan(engagements.engagement_numbering(spark, tables)).splitlines()
+    from pyspark.sql import functions as F
+
+    from lodestar.operators.scan import sequence_number
+
+    e = spark.read.parquet(f"{tables}/engagements.parquet")
+    numbered = sequence_number(e, [F.col("src_id"), F.col("dst_id"), F.col("engagement_id")], buckets=8)
+    lines = _plan(numbered).splitlines()
     assert any("hashpartitioning(_b" in ln for ln in lines)
     for i, ln in enumerate(lines):
         if "Exchange SinglePartition" in ln:
             assert "HashAggregate(keys=[_b" in lines[i + 1], "\n".join(lines)
+
+
+def test_bucketed_and_plain_running_totals_agree(spark, data_root):
+    """The range-bucketed path and the plain window give the same numbers on real
+    tables, for a global order and for a grouped one."""
+    from pyspark.sql import functions as F
+
+    from lodestar.operators.scan import running_total
+
+    s = spark.read.parquet(f"{data_root}/sf0.01/strikes.parquet").dropDuplicates(["strike_id"])
+    order = [F.col("struck_at"), F.col("strike_id")]
+    for group in (None, ["target_id"]):
+        plain = running_total(s, order, "amount", group, "run")
+        bucketed = running_total(s, order, "amount", group, "run", buckets=64)
+        a = {r["strike_id"]: r["run"] for r in plain.select("strike_id", "run").collect()}
+        b = {r["strike_id"]: r["run"] for r in bucketed.select("strike_id", "run").collect()}
+        assert a == b
