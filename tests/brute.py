@@ -1,4 +1,4 @@
-"""Brute-force reference implementations for the iterative graph jobs, in plain
+"""Brute-force versions of the iterative graph jobs, in plain
 Python over rows read with DuckDB. Only for small test tables."""
 
 from __future__ import annotations
