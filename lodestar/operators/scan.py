@@ -86,6 +86,25 @@ def _search(key: Column, bounds: list, lo: int, hi: int, names, types) -> Column
         _search(key, bounds, mid, hi, names, types))
 
 
+def range_bucket(df: DataFrame, cols: list, buckets: int | None = None) -> Column:
+    """An order-preserving bucket number (0-based int) for the composite key ``cols``.
+
+    Bounds come from one bounded sample of ``df`` (see ``_bounds``) and are fixed
+    as literals, so the bucket of a row is a pure function of its key: keys in a
+    lower bucket sort before keys in a higher one, and a key range holding many rows
+    is cut into many buckets. ``buckets`` defaults to the shuffle partition count.
+    """
+    key_cols = [as_col(c) for c in cols]
+    names = [f"_k{i}" for i in range(len(key_cols))]
+    keyed = df.select(*[c.alias(nm) for c, nm in zip(key_cols, names)])
+    types = [dict(keyed.dtypes)[nm] for nm in names]
+    bounds = _bounds(keyed, _key_struct([F.col(nm) for nm in names], names), _buckets(df, buckets))
+    if not bounds:
+        return F.lit(0)
+    key = _key_struct(key_cols, names)
+    return _search(key, bounds, 0, len(bounds), names, types).cast("int")
+
+
 def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
                   partition_by: list | str | None = None, name: str = "running",
                   buckets: int | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.bands import reach_band
 from lodestar.functions.text import normalise_label
 from lodestar.operators.excess import banded_excess_sum
+from lodestar.operators.index import NAME_SEPARATOR, concat_by_key
 from lodestar.operators.ledger import apply_debits, debit_totals
 from lodestar.operators.lookup import group_scalar, range_lookup
 from lodestar.operators.reduce import nearest_active
@@ -218,17 +219,17 @@ def race_battle_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each normalised race with the battles it fought in, sorted numerically.
 
     Combatants are first counted per (race, battle), shuffled by the pair, so a
-    common race is spread over all tasks; each race's row then gathers one entry
-    per battle.
+    common race is spread over all tasks; the battle list of a race is then built
+    from range pieces like the spell index.
     """
     c = read_table(spark, tables_dir, "combatants").withColumn("race", normalise_label("race"))
     pairs = c.where(F.col("race").isNotNull()).groupBy("race", "battle_id").agg(
         F.count(F.lit(1)).alias("_n"))
-    agg = pairs.groupBy("race").agg(
-        F.array_sort(F.collect_list("battle_id")).alias("_b"),
-        F.count(F.lit(1)).alias("n_battles"), F.sum("_n").cast("bigint").alias("n_combatants"))
-    return agg.select("race", F.array_join(F.col("_b").cast("array<string>"), " | ").alias("battles"),
-                      "n_battles", "n_combatants")
+    index = concat_by_key(pairs, "race", "battle_id", NAME_SEPARATOR, "battles", "n_battles",
+                          order=F.col("battle_id"))
+    counts = pairs.groupBy("race").agg(F.sum("_n").cast("bigint").alias("n_combatants"))
+    return index.join(counts, "race").select("race", "battles", F.col("n_battles").cast("bigint"),
+                                             "n_combatants")
 
 
 def race_strength_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
