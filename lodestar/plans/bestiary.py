@@ -76,15 +76,17 @@ def top_spells(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 
 def spell_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spells that differ only in case or surrounding white space, grouped by their
-    folded form (trimmed, lower-cased)."""
+    folded form (trimmed, lower-cased).
+
+    Postings are counted per exact term first; the variants of a folded form are
+    then joined like index entries, from range pieces.
+    """
     postings = spell_postings(spark, tables_dir)
-    per_term = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
-    folded = per_term.withColumn("folded", fold_term("term"))
-    grouped = folded.groupBy("folded").agg(
-        F.array_join(F.array_sort(F.collect_list("term")), NAME_SEPARATOR).alias("variants"),
-        F.count(F.lit(1)).alias("n_variants"),
-        F.sum("_n").cast("bigint").alias("n_postings"))
-    return grouped.where(F.col("n_variants") >= 2)
+    per_term = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n")).withColumn("folded", fold_term("term"))
+    variants = concat_by_key(per_term, "folded", "term", NAME_SEPARATOR, "variants", "n_variants")
+    counts = per_term.groupBy("folded").agg(F.sum("_n").cast("bigint").alias("n_postings"))
+    return (variants.where(F.col("n_variants") >= 2).join(counts, "folded")
+            .select("folded", "variants", "n_variants", "n_postings"))
 
 
 def build_bestiary_validation(bestiary: DataFrame) -> DataFrame:
