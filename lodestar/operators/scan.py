@@ -49,17 +49,22 @@ def _key_struct(cols: list[Column], names: list[str]) -> Column:
 
 
 def _bounds(df: DataFrame, key: Column, n: int) -> list:
-    """Up to ``n - 1`` ascending bucket bounds from a uniform sample of at most
+    """Up to ``n - 1`` ascending bucket bounds from a Bernoulli sample of about
     ``SAMPLE_PER_BUCKET * n`` keys.
 
-    One pass over the input: each task keeps the keys with the smallest random
-    tags (a bounded top-k), and only those few rows reach the driver.
+    The input is counted first, so the sampling fraction keeps the sample near that
+    size whatever the number of input partitions; only the sampled keys (at most
+    twice the target, after a limit) are sorted in one task and reach the driver.
     """
     if n <= 1:
         return []
+    total = df.count()
+    if total == 0:
+        return []
     cap = SAMPLE_PER_BUCKET * n
-    sample = (df.select(key.alias("_k"), F.rand(17).alias("_r")).orderBy("_r").limit(cap)
-              .orderBy("_k").select("_k").collect())
+    frac = min(1.0, 2.0 * cap / total)
+    sample = (df.select(key.alias("_k")).sample(False, frac, seed=17).limit(2 * cap)
+              .orderBy("_k").collect())
     keys = [r["_k"] for r in sample]
     if not keys:
         return []
