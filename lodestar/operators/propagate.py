@@ -205,14 +205,8 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
                                               F.first("receiver__r").alias("_rr"),
                                               F.first("receiver__grp").alias("_g"))
                   .where(F.col("_loss") > 0))
-        slot = steps % 2
-        seen = Observation(f"debits_{steps}")
-        merged.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{work_path}/debits-{slot}")
-        if not seen.get.get("n"):
-            break
-        merged = spark.read.parquet(f"{work_path}/debits-{slot}")
-        # per group: rounds until its next exhaustion or cap expiry
+        # per group: rounds until its next exhaustion or cap expiry; the debit
+        # aggregate feeds both this and the join below (one shuffle, reused)
         to_event = F.least(F.ceil(F.col("_bal") / F.col("_loss")), F.col("_cap") - F.col("_rr") + 1,
                            F.lit(max_rounds + 1) - F.col("_rr"))
         leaps = merged.groupBy("_g").agg(F.min(to_event).cast("int").alias("_k"))
@@ -232,7 +226,16 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
                               .otherwise(F.col("fell_in_round")),
             "_r": (F.col("_r") + F.coalesce(F.col("_k"), F.lit(0))).cast("int"),
         }
-        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r"]])
-        state = _write(stepped, f"{work_path}/state-{slot + 1}")
+        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r"]],
+                           hit.alias("_hit"))
+        # one job per step: the written state also tells whether any vertex was hit;
+        # a step with no hit leaves the state as it was, and the loop ends
+        seen = Observation(f"hits_{steps}")
+        slot = steps % 2
+        (stepped.observe(seen, F.count(F.when(F.col("_hit"), 1)).alias("n")).drop("_hit")
+         .write.mode("overwrite").parquet(f"{work_path}/state-{slot + 1}"))
+        if not seen.get.get("n"):
+            break
+        state = spark.read.parquet(f"{work_path}/state-{slot + 1}")
         steps += 1
     return state.select(*out_cols), steps
