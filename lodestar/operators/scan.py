@@ -22,19 +22,16 @@ from lodestar.operators._cols import as_col, as_list
 
 MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 20
-# Inputs whose estimated size is at most this many bytes are summed in one window
-# per group without buckets: a task handles them easily, and the sampling job and
-# the offset join are skipped.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+# Inputs with at most this many rows (counted, so the bound is proven) are summed in
+# one window per group without buckets: a task sorts that many rows easily, and the
+# sampling job and the offset join are skipped.
+SMALL_INPUT_ROWS = 1_000_000
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for file scans, filters
-    and aggregates), or None when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_ROWS) -> tuple[bool, int]:
+    """Count ``df`` once: whether it has at most ``limit`` rows, and the count."""
+    n = df.count()
+    return n <= limit, n
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -48,17 +45,19 @@ def _key_struct(cols: list[Column], names: list[str]) -> Column:
     return F.struct(*[c.alias(n) for c, n in zip(cols, names)])
 
 
-def _bounds(df: DataFrame, key: Column, n: int) -> list:
+def _bounds(df: DataFrame, key: Column, n: int, total: int | None = None) -> list:
     """Up to ``n - 1`` ascending bucket bounds from a Bernoulli sample of about
     ``SAMPLE_PER_BUCKET * n`` keys.
 
-    The input is counted first, so the sampling fraction keeps the sample near that
-    size whatever the number of input partitions; only the sampled keys (at most
-    twice the target, after a limit) are sorted in one task and reach the driver.
+    The input is counted first (unless ``total`` gives its row count), so the
+    sampling fraction keeps the sample near that size whatever the number of input
+    partitions; only the sampled keys (at most twice the target, after a limit) are
+    sorted in one task and reach the driver.
     """
     if n <= 1:
         return []
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total == 0:
         return []
     cap = SAMPLE_PER_BUCKET * n
@@ -118,16 +117,16 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
 
     ``order_by`` must be a total order within each group (end it with a unique key)
     and group and order keys must not be null; rows are then numbered or summed
-    exactly and repeatably. Without an explicit ``buckets`` count, an input that
-    Catalyst estimates at no more than ``SMALL_INPUT_BYTES`` is summed by a plain
-    window per group.
+    exactly and repeatably. Without an explicit ``buckets`` count, an input of at
+    most ``SMALL_INPUT_ROWS`` rows is summed by a plain window per group.
     """
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
     val = F.lit(1) if value is None else as_col(value)
+    total = None
     if buckets is None:
-        size = _estimated_bytes(df)
-        if size is not None and size <= SMALL_INPUT_BYTES:
+        small, total = is_small(df)
+        if small:
             w = (Window.partitionBy(*group).orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
             return df.withColumn(name, F.sum(val.cast("bigint")).over(w).cast("bigint"))
@@ -141,7 +140,7 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
     knames = [*gnames, *onames]
     types = [dict(base.dtypes)[k] for k in knames]
     key = _key_struct([F.col(k) for k in knames], knames)
-    bounds = _bounds(base, key, n)
+    bounds = _bounds(base, key, n, total)
     bucket = _search(key, bounds, 0, len(bounds), knames, types) if bounds else F.lit(0)
     tagged = base.withColumn("_b", bucket.cast("int"))
 

@@ -3,6 +3,8 @@ column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -18,7 +20,10 @@ JOBS = [bestiary.spell_index, bestiary.spell_variants, combatants.battle_summary
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
