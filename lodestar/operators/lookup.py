@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators._cols import as_list
 
-# Above this many bands the range join is given an equi-key so it is not planned as a
-# nested loop over every band.
+# Band tables with at most this many rows (counted) are broadcast; larger ones are
+# joined on value bins, so the range join is never planned as a nested loop.
 BROADCAST_BAND_LIMIT = 10_000
 
 
@@ -23,7 +23,11 @@ def range_lookup(df: DataFrame, value: str, bands: DataFrame, lo: str = "lo", hi
     is kept exactly once.
 
     The band table is broadcast only after checking it holds at most ``max_bands``
-    rows; a larger band table is joined by a sort-merge join on the equality keys.
+    rows. A larger band table is joined by an equi-join on the equality keys and a
+    value bin: bins are as wide as the mean band, and each band is repeated once per
+    bin it touches. Since the bands' widths add up to ``n_bands`` mean widths, the
+    repeated table has at most three rows per band, and a row meets only the few
+    bands of its own bin, however the values are spread.
     """
     on = as_list(on)
     take = take or {}
@@ -32,9 +36,20 @@ def range_lookup(df: DataFrame, value: str, bands: DataFrame, lo: str = "lo", hi
     right = bands.select(*[F.col(k).alias(f"_band_{k}") for k in on],
                          F.col(lo).alias("_band_lo"), F.col(hi).alias("_band_hi"),
                          *[F.col(c).alias(f"_band_take_{c}") for c in take])
+    cond = (F.col(value) >= F.col("_band_lo")) & (F.col(value) <= F.col("_band_hi"))
     if n_bands <= max_bands:
         right = F.broadcast(right)
-    cond = (F.col(value) >= F.col("_band_lo")) & (F.col(value) <= F.col("_band_hi"))
+    else:
+        valid = right.where(F.col("_band_lo") <= F.col("_band_hi"))
+        mean = valid.agg(F.avg(F.col("_band_hi") - F.col("_band_lo") + F.lit(1))).first()[0]
+        width = F.lit(max(1.0, float(mean or 1.0)))
+
+        def bin_of(c: Column) -> Column:
+            return F.floor(c / width).cast("bigint")
+
+        right = valid.withColumn("_band_bin", F.explode(F.sequence(bin_of(F.col("_band_lo")),
+                                                                   bin_of(F.col("_band_hi")))))
+        cond = cond & (bin_of(F.col(value)) == F.col("_band_bin"))
     for k in on:
         cond = cond & (F.col(k) == F.col(f"_band_{k}"))
     joined = df.join(right, cond, "left")

@@ -7,6 +7,8 @@ edge (1, 9) dangles.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -164,6 +166,36 @@ def test_range_lookup(spark, graph):
     # the same answer when the band table is too large to broadcast
     big = range_lookup(v, "pos", bands, take={"band": "band"}, defaults={"band": "none"}, max_bands=1)
     assert sorted(big.collect()) == sorted(out.collect())
+    out_plan = io.StringIO()
+    with contextlib.redirect_stdout(out_plan):
+        big.explain()
+    assert "CartesianProduct" not in out_plan.getvalue()
+    assert "NestedLoopJoin" not in out_plan.getvalue()
+
+
+def test_range_lookup_binned_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    # bands of very different widths, with gaps, a one-value band and an inverted
+    # (empty) band; two templates share value ranges
+    rows, lo = [], 0
+    for i in range(60):
+        w = rnd.choice([1, 1, 2, 5, 40, 300])
+        rows.append(("a" if i % 2 else "b", lo, lo + w - 1, f"band{i}"))
+        lo += w + rnd.choice([0, 0, 3])
+    rows.append(("a", 5000, 4990, "inverted"))
+    bands = spark.createDataFrame(rows, "t string, lo long, hi long, band string")
+    vals = [(i, rnd.choice(["a", "b", "c"]), rnd.choice([None, -3, *range(0, lo + 20)])) for i in range(400)]
+    df = spark.createDataFrame(vals, "id long, t string, pos long")
+    for on in (None, "t"):
+        got = {r["id"]: r["band"] for r in range_lookup(df, "pos", bands, on=on, take={"band": "band"},
+                                                         defaults={"band": "none"}, max_bands=0).collect()}
+        want = {}
+        for i, t, pos in vals:
+            hits = [b for bt, blo, bhi, b in rows if pos is not None and blo <= pos <= bhi and (on is None or bt == t)]
+            want[i] = hits[0] if hits else "none"
+        assert got == want
 
 
 def test_star_edges(graph):
