@@ -19,9 +19,28 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+class _RoundFolders:
+    """Writes round data below a work folder, reusing folders to bound storage.
+
+    A folder's first write refuses an existing path, so data the caller already had
+    there is never replaced; later writes replace only folders this run created.
+    """
+
+    def __init__(self, work_path: str):
+        self.work_path = work_path
+        self.made: set[str] = set()
+
+    def path(self, name: str) -> str:
+        return f"{self.work_path}/{name}"
+
+    def writer(self, df: DataFrame, name: str):
+        mode = "overwrite" if name in self.made else "errorifexists"
+        self.made.add(name)
+        return df.write.mode(mode)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.writer(df, name).parquet(self.path(name))
+        return df.sparkSession.read.parquet(self.path(name))
 
 
 def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, work_path: str,
@@ -44,8 +63,9 @@ def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, wor
     key = key or []
     ids = ["id", *key]
     # the edge list is written once, so no round re-derives it from its sources
-    e = _write(edges.select("src", "dst"), f"{work_path}/edges")
-    state = _write(seeds.select(*ids, "value"), f"{work_path}/state-0")
+    folders = _RoundFolders(work_path)
+    e = folders.write(edges.select("src", "dst"), "edges")
+    state = folders.write(seeds.select(*ids, "value"), "state-0")
     frontier = state
     rounds = 0
     for r in range(1, max_rounds + 1):
@@ -59,13 +79,13 @@ def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, wor
                     .where(F.col("_old").isNull() | (F.col("value") < F.col("_old")))
                     .select(*ids, "value"))
         slot = r % 2
-        frontier = _write(improved, f"{work_path}/frontier-{slot}")
+        frontier = folders.write(improved, f"frontier-{slot}")
         if frontier.isEmpty():
             break
         rounds = r
         merged = (state.join(frontier.select(*ids, F.col("value").alias("_new")), ids, "full")
                   .select(*ids, F.coalesce(F.col("_new"), F.col("value")).alias("value")))
-        state = _write(merged, f"{work_path}/state-{slot + 1}")
+        state = folders.write(merged, f"state-{slot + 1}")
     return state, rounds
 
 
@@ -122,8 +142,9 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
     # the edge list is written once, so no round re-derives it from its sources
-    e = _write(edges.select(src, dst), f"{work_path}/edges")
-    state = _write(vertices, f"{work_path}/state-0")
+    folders = _RoundFolders(work_path)
+    e = folders.write(edges.select(src, dst), "edges")
+    state = folders.write(vertices, "state-0")
     done = 0
     for r in range(1, max_rounds + 1):
         base = state
@@ -142,13 +163,13 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
         if keep is not None:
             merged = merged.where(keep)
         slot = r % 2
-        merged = _write(merged, f"{work_path}/messages-{slot}")
+        merged = folders.write(merged, f"messages-{slot}")
         if merged.isEmpty():
             break
         done = r
         stepped = graph_join_vertices(base.withColumn(round_col, F.lit(r)), merged, id_col,
                                       "receiver_id", updates).select(*state.columns)
-        state = _write(stepped, f"{work_path}/state-{slot + 1}")
+        state = folders.write(stepped, f"state-{slot + 1}")
     return state, done
 
 
@@ -180,7 +201,8 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
     # the edge list is written once, so no round re-derives it from its sources
-    e = _write(edges.select(src, dst), f"{work_path}/edges")
+    folders = _RoundFolders(work_path)
+    e = folders.write(edges.select(src, dst), "edges")
     start = vertices.withColumn("_grp", F.col(group) if group else F.lit(0)).withColumn("_r", F.lit(1))
     if "damage_taken" not in start.columns:
         start = start.withColumn("damage_taken", F.lit(0).cast("bigint"))
@@ -188,7 +210,7 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         start = start.withColumn("fell_in_round", F.lit(None).cast("int"))
     out_cols = [c for c in start.columns if c not in ("_grp", "_r")]
     bal_type = dict(start.dtypes)[balance]
-    state = _write(start, f"{work_path}/state-0")
+    state = folders.write(start, "state-0")
     steps = 0
     while True:
         # only active vertices take part: both ends' flags come with the triplet join
@@ -232,10 +254,11 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         # a step with no hit leaves the state as it was, and the loop ends
         seen = Observation(f"hits_{steps}")
         slot = steps % 2
-        (stepped.observe(seen, F.count(F.when(F.col("_hit"), 1)).alias("n")).drop("_hit")
-         .write.mode("overwrite").parquet(f"{work_path}/state-{slot + 1}"))
+        name = f"state-{slot + 1}"
+        folders.writer(stepped.observe(seen, F.count(F.when(F.col("_hit"), 1)).alias("n")).drop("_hit"),
+                       name).parquet(folders.path(name))
         if not seen.get.get("n"):
             break
-        state = spark.read.parquet(f"{work_path}/state-{slot + 1}")
+        state = spark.read.parquet(folders.path(name))
         steps += 1
     return state.select(*out_cols), steps

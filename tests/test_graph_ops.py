@@ -306,3 +306,23 @@ def test_random_assignment_with_pinned_pairs(spark):
                                                                   pinned=pinned).collect()}
     assert sorted(out) == [100 + i for i in range(10)]
     assert out[100] == 10 and out[101] == 11
+
+
+def test_round_loop_leaves_existing_folders_alone(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from lodestar.operators.propagate import min_propagation
+
+    work = str(tmp_path / "work")
+    kept = spark.createDataFrame([(7,)], "x int")
+    kept.write.parquet(f"{work}/state-0")
+    seeds = spark.createDataFrame([(1, 1)], "id long, value long")
+    edges = spark.createDataFrame([(1, 2)], "src long, dst long")
+    with pytest.raises(AnalysisException):
+        min_propagation(spark, seeds, edges, work, lambda v: (v, F.lit(True)), 5)
+    assert [r["x"] for r in spark.read.parquet(f"{work}/state-0").collect()] == [7]
+    # a fresh folder runs, reusing its own round folders over several rounds
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 6)], "src long, dst long")
+    state, rounds = min_propagation(spark, seeds, chain, str(tmp_path / "fresh"),
+                                    lambda v: (v, F.lit(True)), 10)
+    assert rounds == 5 and sorted(r["id"] for r in state.collect()) == [1, 2, 3, 4, 5, 6]
