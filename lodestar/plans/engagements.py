@@ -8,7 +8,7 @@ hub, connected groups) whose rounds are written to the checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, graph_messages,
@@ -182,6 +182,10 @@ def build_melee_rounds(spark: SparkSession, combatants: DataFrame, engagements:
 
     Only combatants that are alive and have a living opponent can ever change, so
     the rounds run over that part of the graph alone; it shrinks as combatants fall.
+    Blows depend only on fixed readings, so an engagement that can hurt neither
+    side (no blow above the shield, or unknown hit points) never changes anything
+    and is left out before the graph is split into independent groups; the groups
+    are then smaller and each leaps further per step.
     """
     caps = battles.select("battle_id", "max_rounds")
     v = (combatants.join(caps, "battle_id", "left")
@@ -189,8 +193,20 @@ def build_melee_rounds(spark: SparkSession, combatants: DataFrame, engagements:
                  F.coalesce("max_rounds", F.lit(default_max_rounds)).alias("cap"),
                  F.lit(0).cast("bigint").alias("damage_taken"),
                  F.lit(None).cast("int").alias("fell_in_round")))
-    active = build_active(combatants, engagements).select(F.col("src_id").alias("src"),
-                                                          F.col("dst_id").alias("dst"))
+    ends = combatants.select("combatant_id", "hp", "shield", "hit_melee")
+
+    def side(prefix: str) -> DataFrame:
+        return ends.select(*[F.col(c).alias(f"{prefix}_{c}") for c in ends.columns])
+
+    def hurts(frm: str, to: str) -> Column:
+        return (F.col(f"{to}_hp").isNotNull()
+                & (F.coalesce(F.col(f"{frm}_hit_melee"), F.lit(0)) > F.coalesce(F.col(f"{to}_shield"), F.lit(0))))
+
+    live_edges = build_active(combatants, engagements)
+    active = (live_edges.join(side("s"), live_edges["src_id"] == F.col("s_combatant_id"))
+              .join(side("d"), live_edges["dst_id"] == F.col("d_combatant_id"))
+              .where(hurts("s", "d") | hurts("d", "s"))
+              .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
     ends = active.select(F.col("src").alias("id")).union(active.select(F.col("dst").alias("id"))).distinct()
     # connected groups of the living graph never exchange blows, so each advances alone
     labels, _ = min_propagation(spark, ends.select("id", F.col("id").alias("value")),
