@@ -262,3 +262,63 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         state = spark.read.parquet(folders.path(name))
         steps += 1
     return state.select(*out_cols), steps
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, work_path: str, *,
+                         src: str = "src", dst: str = "dst") -> tuple[DataFrame, int]:
+    """Label every endpoint of ``edges`` (taken as undirected) with the lowest id of
+    its connected group: columns ``id, component``. Returns the labels and the
+    number of rounds.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) rewire the edges until every vertex
+    points straight at its group's lowest id. The number of rounds grows with the
+    logarithm of the group size, not with its diameter, so long chains cost no more
+    rounds than compact groups. Each step is one aggregate (a minimum, combined on
+    every map task, so a vertex with millions of neighbours is cheap) and one join
+    back onto the edges. The edge set never grows beyond the input's size, each
+    round's edges are written to ``work_path`` and read back, and the loop stops
+    when a round leaves the edge set unchanged.
+    """
+    folders = _RoundFolders(work_path)
+    raw = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = folders.write(raw.select(F.col("a").alias("id")).union(raw.select(F.col("b").alias("id")))
+                          .distinct(), "nodes")
+
+    def oriented(df: DataFrame, a: str, b: str) -> DataFrame:
+        # each edge once, from its larger to its smaller end; self-loops dropped
+        return (df.where(F.col(a) != F.col(b))
+                .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+
+    def large_star(e: DataFrame) -> DataFrame:
+        # every neighbour larger than u is linked to the smallest of u and its neighbours
+        both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        return oriented(both.join(low, "u").where(F.col("v") > F.col("u")), "v", "m")
+
+    def small_star(e: DataFrame) -> DataFrame:
+        # u and its smaller neighbours are linked to the smallest of them
+        low = e.groupBy("u").agg(F.min("v").alias("m"))
+        moved = e.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        return oriented(moved.union(low.select(F.col("u").alias("a"), F.col("m").alias("b"))), "a", "b")
+
+    current = folders.write(oriented(raw, "a", "b"), "edges-0")
+    size = current.count()
+    rounds = 0
+    while True:
+        rounds += 1
+        slot = rounds % 2
+        seen = Observation(f"edges_{rounds}")
+        name = f"edges-{slot + 1}"
+        folders.writer(small_star(large_star(current)).observe(seen, F.count(F.lit(1)).alias("n")),
+                       name).parquet(folders.path(name))
+        nxt = spark.read.parquet(folders.path(name))
+        new_size = seen.get.get("n")
+        # both are sets: equal sizes and nothing new means the same edges
+        if new_size == size and nxt.join(current, ["u", "v"], "left_anti").isEmpty():
+            break
+        current, size = nxt, new_size
+    labels = (nodes.join(nxt.select(F.col("u").alias("id"), F.col("v").alias("_m")), "id", "left")
+              .select("id", F.coalesce("_m", "id").alias("component")))
+    return labels, rounds

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, graph_messages,
                                       graph_triplets, graph_vertices, random_assign_edges,
                                       star_edges, undirected)
-from lodestar.operators.propagate import attrition_rounds, min_propagation
+from lodestar.operators.propagate import attrition_rounds, connected_components, min_propagation
 from lodestar.operators.reduce import priority_reduce
 from lodestar.operators.scan import sequence_number
 from lodestar.plans.combatants import build_hubs
@@ -207,12 +207,9 @@ def build_melee_rounds(spark: SparkSession, combatants: DataFrame, engagements:
               .join(side("d"), live_edges["dst_id"] == F.col("d_combatant_id"))
               .where(hurts("s", "d") | hurts("d", "s"))
               .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
-    ends = active.select(F.col("src").alias("id")).union(active.select(F.col("dst").alias("id"))).distinct()
     # connected groups of the living graph never exchange blows, so each advances alone
-    labels, _ = min_propagation(spark, ends.select("id", F.col("id").alias("value")),
-                                undirected(active, "src", "dst"), f"{work_path}/groups",
-                                lambda value: (value, F.lit(True)), 1_000_000)
-    live = v.join(labels.select("id", F.col("value").alias("group")), "id")
+    labels, _ = connected_components(spark, active, f"{work_path}/groups")
+    live = v.join(labels.select("id", F.col("component").alias("group")), "id")
     state, _ = attrition_rounds(
         spark, live, active, f"{work_path}/rounds", cols=["shield", "hit_melee"], group="group",
         blow=F.greatest(F.coalesce("sender_hit_melee", F.lit(0))
@@ -301,14 +298,15 @@ def hop_distance_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_components(spark: SparkSession, combatants: DataFrame, engagements: DataFrame,
-                     work_path: str, max_rounds: int = 1_000_000) -> DataFrame:
-    """Connected groups of living combatants by min-label propagation; stops when no
-    label changes."""
+                     work_path: str) -> DataFrame:
+    """Connected groups of living combatants, each named by its lowest id; a living
+    combatant without an active engagement is a group of its own."""
     live = combatants.where(F.coalesce(F.col("alive"), F.lit(False)))
-    seeds = live.select(F.col("combatant_id").alias("id"), F.col("combatant_id").alias("value"))
-    edges = undirected(build_active(combatants, engagements), "src_id", "dst_id")
-    state, _ = min_propagation(spark, seeds, edges, work_path,
-                               lambda v: (v, F.lit(True)), max_rounds)
+    labels, _ = connected_components(spark, build_active(combatants, engagements), work_path,
+                                     src="src_id", dst="dst_id")
+    state = (live.select(F.col("combatant_id").alias("id"))
+             .join(labels, "id", "left")
+             .select("id", F.coalesce("component", "id").alias("value")))
     sizes = state.groupBy("value").agg(F.count(F.lit(1)).alias("component_size"))
     return state.join(sizes, "value").select(F.col("id").alias("combatant_id"),
                                              F.col("value").alias("component_id"), "component_size")

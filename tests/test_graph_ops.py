@@ -326,3 +326,39 @@ def test_round_loop_leaves_existing_folders_alone(spark, tmp_path):
     state, rounds = min_propagation(spark, seeds, chain, str(tmp_path / "fresh"),
                                     lambda v: (v, F.lit(True)), 10)
     assert rounds == 5 and sorted(r["id"] for r in state.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_connected_components_match_breadth_first_search(spark, tmp_path):
+    import random
+
+    from lodestar.operators.propagate import connected_components
+
+    rnd = random.Random(11)
+    # a long chain (large diameter), a star, random sparse edges, self-loops,
+    # repeated and reversed edges, and an isolated self-loop vertex
+    pairs = [(i, i + 1) for i in range(100, 160)]
+    pairs += [(500, j) for j in range(501, 530)]
+    pairs += [(rnd.randrange(1000, 1100), rnd.randrange(1000, 1100)) for _ in range(70)]
+    pairs += [(7, 7), (160, 100), (101, 100), (501, 500), (3, 2), (2, 3)]
+    df = spark.createDataFrame(pairs, "src long, dst long")
+    labels, rounds = connected_components(spark, df, str(tmp_path / "cc"))
+    got = {r["id"]: r["component"] for r in labels.collect()}
+    adj = {}
+    for a, b in pairs:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    want = {}
+    for start in sorted(adj):
+        if start in want:
+            continue
+        seen, todo = {start}, [start]
+        while todo:
+            x = todo.pop()
+            for y in adj[x] - seen:
+                seen.add(y)
+                todo.append(y)
+        for x in seen:
+            want[x] = min(seen)
+    assert got == want
+    # the 61-vertex chain needs far fewer rounds than its diameter
+    assert rounds < 20
