@@ -195,7 +195,9 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     ``group`` names a vertex column such that no edge joins two groups (for
     instance connected components); each group then advances to its own next
     event, so the number of steps is the largest number of events in one group,
-    not the number of distinct event rounds overall. The result equals running the
+    not the number of distinct event rounds overall. A group that takes no debit in
+    a step can never change again, so its vertices send no messages in later steps
+    and the work per step shrinks as groups finish. The result equals running the
     rounds one by one. Each step's debits and state are written to ``work_path``.
     """
     if max_rounds < 1:
@@ -203,18 +205,21 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     # the edge list is written once, so no round re-derives it from its sources
     folders = _RoundFolders(work_path)
     e = folders.write(edges.select(src, dst), "edges")
-    start = vertices.withColumn("_grp", F.col(group) if group else F.lit(0)).withColumn("_r", F.lit(1))
+    start = (vertices.withColumn("_grp", F.col(group) if group else F.lit(0)).withColumn("_r", F.lit(1))
+             .withColumn("_open", F.lit(True)))
     if "damage_taken" not in start.columns:
         start = start.withColumn("damage_taken", F.lit(0).cast("bigint"))
     if "fell_in_round" not in start.columns:
         start = start.withColumn("fell_in_round", F.lit(None).cast("int"))
-    out_cols = [c for c in start.columns if c not in ("_grp", "_r")]
+    out_cols = [c for c in start.columns if c not in ("_grp", "_r", "_open")]
     bal_type = dict(start.dtypes)[balance]
     state = folders.write(start, "state-0")
     steps = 0
     while True:
-        # only active vertices take part: both ends' flags come with the triplet join
-        actives = state.where(F.coalesce(F.col(active), F.lit(False)))
+        # only active vertices of groups still fighting take part. A group with no
+        # debit in a step changes nothing, so every later step would repeat that:
+        # it is closed for good and its vertices send no more messages.
+        actives = state.where(F.coalesce(F.col(active), F.lit(False)) & F.col("_open"))
         msgs = _round_messages(e, actives, id_col, src, dst, sorted({*cols, balance, cap, "_r", "_grp"}))
         ok = (F.col(f"receiver_{balance}").isNotNull() & (F.col("receiver__r") <= F.col(f"receiver_{cap}"))
               & (F.col("receiver__r") <= max_rounds))
@@ -247,8 +252,9 @@ def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
             "fell_in_round": F.when(dead, (F.col("_r") + F.col("_dk") - 1).cast("int"))
                               .otherwise(F.col("fell_in_round")),
             "_r": (F.col("_r") + F.coalesce(F.col("_k"), F.lit(0))).cast("int"),
+            "_open": F.col("_k").isNotNull(),
         }
-        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r"]],
+        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r", "_open"]],
                            hit.alias("_hit"))
         # one job per step: the written state also tells whether any vertex was hit;
         # a step with no hit leaves the state as it was, and the loop ends
