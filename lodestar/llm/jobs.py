@@ -46,3 +46,11 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put all documents into 24 shards of nearly equal bytes, equal texts together."""
     rows = assign_shards(read_table(spark, tables_dir, "documents"), 24)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pipeline stage: the documents that no rule learned from the ``labels`` table rejects."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("label_id"), (F.col("quality") == 0).alias("junk"))
+    labelled = (docs.select(F.col("doc_id"), F.col("text")).join(labels, F.col("doc_id") == F.col("label_id"))
+                .select("doc_id", "junk", decision_lists.statistics(F.col("text")).alias("stats")))
+    return decision_lists.apply_rules(docs, decision_lists.learn_rules(write_table(labelled, "labelled")))
