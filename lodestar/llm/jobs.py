@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decision_lists
+from lodestar.llm import byte_pairs, decision_lists
 from lodestar.llm.shard_cuts import assign_shards
 from lodestar.llm.source_mix import mix_sources
 from lodestar.llm.text import word_count
@@ -54,3 +54,13 @@ def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     labelled = (docs.select(F.col("doc_id"), F.col("text")).join(labels, F.col("doc_id") == F.col("label_id"))
                 .select("doc_id", "junk", decision_lists.statistics(F.col("text")).alias("stats")))
     return decision_lists.apply_rules(docs, decision_lists.learn_rules(write_table(labelled, "labelled")))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to byte-pair tokens and decode them again; digests of both."""
+    return byte_pairs.round_trip(read_table(spark, tables_dir, "documents"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pipeline stage: ``doc_id`` and the token ``ids`` of every document."""
+    return byte_pairs.encode_texts(docs)

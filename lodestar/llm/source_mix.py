@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lodestar.session import write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
-BINS = 65536
+BINS = 4096
 
 
 def source_targets(sizes: DataFrame, *, total_share: float = 1.5, max_copies: float = 2.0,
