@@ -25,6 +25,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from lodestar.llm.workers import map_batches
+
 VOCABULARY = "byte_bpe_50k.json"
 #: how words are cut before merging: contractions, runs of letters, digits or other signs
 #: with the blank before them, and white space
@@ -200,7 +202,7 @@ def encode_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", vo
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], [key, "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
+    return map_batches(docs.select(key, text), run, f"`{key}` {kind}, ids array<int>")
 
 
 def decode_ids(tokens: DataFrame, *, key: str = "doc_id", ids: str = "ids", vocabulary: str | None = None) -> DataFrame:
@@ -213,7 +215,7 @@ def decode_ids(tokens: DataFrame, *, key: str = "doc_id", ids: str = "ids", voca
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], [key, "text"])
 
     kind = tokens.schema[key].dataType.simpleString()
-    return tokens.select(key, ids).mapInArrow(run, f"`{key}` {kind}, text string")
+    return map_batches(tokens.select(key, ids), run, f"`{key}` {kind}, text string")
 
 
 def round_trip(docs: DataFrame, *, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -232,4 +234,4 @@ def round_trip(docs: DataFrame, *, key: str = "doc_id", text: str = "text", voca
                 [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return map_batches(docs.select(key, text), run, f"`{key}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import byte_pairs, decision_lists
+from lodestar.llm.near_duplicates import near_duplicate_groups
 from lodestar.llm.shard_cuts import assign_shards
 from lodestar.llm.source_mix import mix_sources
 from lodestar.llm.text import word_count
@@ -64,3 +65,14 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: ``doc_id`` and the token ``ids`` of every document."""
     return byte_pairs.encode_texts(docs)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 85 % or more; one of each group is kept."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pipeline stage: of each group of near-duplicates, the document with the lowest id."""
+    gone = near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
