@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import byte_pairs, decision_lists
+from lodestar.llm.fuzzy_lines import drop_repeated_lines
 from lodestar.llm.near_duplicates import near_duplicate_groups
 from lodestar.llm.shard_cuts import assign_shards
 from lodestar.llm.source_mix import mix_sources
@@ -76,3 +77,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Pipeline stage: of each group of near-duplicates, the document with the lowest id."""
     gone = near_duplicate_groups(docs, percent=80).where(~F.col("kept")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that occur before, also slightly changed: the text
+    left, how many lines went and how many characters stay."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs).withColumn("n_chars_left", F.length("text"))
+
+
+def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pipeline stage: documents without repeated lines; those that lose all their lines go."""
+    left = drop_repeated_lines(docs)
+    return left.where((F.col("n_lines_removed") == 0) | F.col("text").rlike("\\S")).select(docs.columns)
