@@ -1,4 +1,4 @@
-"""Running this package's Python functions on executors."""
+"""Getting functions and small tables to the executors."""
 
 from __future__ import annotations
 
@@ -10,9 +10,13 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import lodestar
 
+#: tables of up to so many rows, counted, are sent to all executors instead of shuffling texts
+SENT_ROWS = 1_000_000
+
 _shipped: set[str] = set()
 
 
@@ -29,3 +33,8 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
         context.addPyFile(path)
         _shipped.add(context.applicationId)
     return df.mapInArrow(run, schema)
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``SENT_ROWS`` narrow rows."""
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
