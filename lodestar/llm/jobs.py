@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lodestar.llm import byte_pairs, decision_lists
 from lodestar.llm.fuzzy_lines import drop_repeated_lines
+from lodestar.llm.lattice_scores import score_texts
 from lodestar.llm.near_duplicates import near_duplicate_groups
+from lodestar.llm.repeated_spans import remove_repeated_spans
 from lodestar.llm.shard_cuts import assign_shards
 from lodestar.llm.source_mix import mix_sources
 from lodestar.llm.text import word_count
@@ -90,3 +92,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Pipeline stage: documents without repeated lines; those that lose all their lines go."""
     left = drop_repeated_lines(docs)
     return left.where((F.col("n_lines_removed") == 0) | F.col("text").rlike("\\S")).select(docs.columns)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = read_table(spark, tables_dir, "documents")
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def unrepeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur twice."""
+    left = remove_repeated_spans(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
