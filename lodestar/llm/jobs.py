@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm import byte_pairs, decision_lists
 from lodestar.llm.fuzzy_lines import drop_repeated_lines
+from lodestar.llm.kneser_ney import judge
 from lodestar.llm.lattice_scores import score_texts
 from lodestar.llm.near_duplicates import near_duplicate_groups
 from lodestar.llm.repeated_spans import remove_repeated_spans
@@ -105,3 +106,9 @@ def unrepeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur twice."""
     left = remove_repeated_spans(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fluent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of the labelled good ones."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    return judge(read_table(spark, tables_dir, "documents"), good)
