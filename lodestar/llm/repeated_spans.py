@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.workers import map_batches, sent_if_small
+from lodestar.llm.workers import map_batches
 from lodestar.session import write_table
 
 LENGTH = 200
@@ -90,7 +90,7 @@ def _windows(docs: DataFrame, runs: DataFrame, key: str, text: str) -> DataFrame
                                                   pa.array(Hashes(t.as_py().encode()).of(at, at + LENGTH).view(np.int64))], ["key", "start", "hash"])
 
     per_text = write_table(runs.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("r")), "span-open")
-    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(sent_if_small(per_text), "key").select("key", text, "r.start", "r.n")
+    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(per_text, "key").select("key", text, "r.start", "r.n")
     return map_batches(joined, run, "key long, start int, hash long")
 
 
@@ -132,5 +132,5 @@ def remove_repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64()] * 3 + [pa.binary()])]],
                                              ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(sent_if_small(spans), F.col("key") == F.col("span_key"), "left").select("key", text, "s.start", "s.n")
+    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(spans, F.col("key") == F.col("span_key"), "left").select("key", text, "s.start", "s.n")
     return map_batches(joined, run, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
