@@ -112,3 +112,10 @@ def fluent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by its perplexity under a model of the labelled good ones."""
     good = read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
     return judge(read_table(spark, tables_dir, "documents"), good)
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pipeline stage: the mix of sources; a document taken twice is there twice."""
+    mixed = mix_sources(docs, size=word_count(F.col("text"))).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
+    taken = docs.select(F.struct("*").alias("row")).join(write_table(mixed, "mixed"), F.col("row.doc_id") == F.col("mixed_id"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
