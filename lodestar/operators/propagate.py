@@ -173,103 +173,6 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     return state, done
 
 
-def attrition_rounds(spark: SparkSession, vertices: DataFrame, edges: DataFrame, work_path: str, *,
-                     cols: list[str], blow: Column, eligible: Column | None = None,
-                     group: str | None = None, balance: str = "hp", active: str = "alive",
-                     cap: str = "cap", id_col: str = "id", src: str = "src", dst: str = "dst",
-                     max_rounds: int = 200) -> tuple[DataFrame, int]:
-    """Synchronous rounds of mutual debits between active neighbours, until no
-    debit is left or after ``max_rounds``; returns the final vertices and the number
-    of steps taken.
-
-    In every round each message along an edge between two active vertices (both
-    ways; ``sender_<c>`` / ``receiver_<c>`` for ``c`` in ``cols``) carries ``blow``; a
-    receiver with a known ``balance``, whose round is within its own ``cap`` and
-    for which ``eligible`` holds, loses the sum of its blows. A balance reaching 0
-    or less becomes 0 and the vertex goes inactive. ``damage_taken`` accumulates the
-    debits and ``fell_in_round`` records the round of exhaustion.
-
-    Blows depend on which vertices are active, not on balances, so between two
-    events - a vertex becoming exhausted or a cap running out - every round debits
-    the same amounts, and a step applies all rounds up to the next event at once.
-    ``group`` names a vertex column such that no edge joins two groups (for
-    instance connected components); each group then advances to its own next
-    event, so the number of steps is the largest number of events in one group,
-    not the number of distinct event rounds overall. A group that takes no debit in
-    a step can never change again, so its vertices send no messages in later steps
-    and the work per step shrinks as groups finish. The result equals running the
-    rounds one by one. Each step's debits and state are written to ``work_path``.
-    """
-    if max_rounds < 1:
-        raise ValueError("max_rounds must be at least 1")
-    # the edge list is written once, so no round re-derives it from its sources
-    folders = _RoundFolders(work_path)
-    e = folders.write(edges.select(src, dst), "edges")
-    start = (vertices.withColumn("_grp", F.col(group) if group else F.lit(0)).withColumn("_r", F.lit(1))
-             .withColumn("_open", F.lit(True)))
-    if "damage_taken" not in start.columns:
-        start = start.withColumn("damage_taken", F.lit(0).cast("bigint"))
-    if "fell_in_round" not in start.columns:
-        start = start.withColumn("fell_in_round", F.lit(None).cast("int"))
-    out_cols = [c for c in start.columns if c not in ("_grp", "_r", "_open")]
-    bal_type = dict(start.dtypes)[balance]
-    state = folders.write(start, "state-0")
-    steps = 0
-    while True:
-        # only active vertices of groups still fighting take part. A group with no
-        # debit in a step changes nothing, so every later step would repeat that:
-        # it is closed for good and its vertices send no more messages.
-        actives = state.where(F.coalesce(F.col(active), F.lit(False)) & F.col("_open"))
-        msgs = _round_messages(e, actives, id_col, src, dst, sorted({*cols, balance, cap, "_r", "_grp"}))
-        ok = (F.col(f"receiver_{balance}").isNotNull() & (F.col("receiver__r") <= F.col(f"receiver_{cap}"))
-              & (F.col("receiver__r") <= max_rounds))
-        if eligible is not None:
-            ok = ok & eligible
-        merged = (msgs.where(ok).withColumn("_blow", blow)
-                  .groupBy("receiver_id").agg(F.sum("_blow").cast("bigint").alias("_loss"),
-                                              F.first(f"receiver_{balance}").alias("_bal"),
-                                              F.first(f"receiver_{cap}").alias("_cap"),
-                                              F.first("receiver__r").alias("_rr"),
-                                              F.first("receiver__grp").alias("_g"))
-                  .where(F.col("_loss") > 0))
-        # per group: rounds until its next exhaustion or cap expiry; the debit
-        # aggregate feeds both this and the join below (one shuffle, reused)
-        to_event = F.least(F.ceil(F.col("_bal") / F.col("_loss")), F.col("_cap") - F.col("_rr") + 1,
-                           F.lit(max_rounds + 1) - F.col("_rr"))
-        leaps = merged.groupBy("_g").agg(F.min(to_event).cast("int").alias("_k"))
-        debits = merged.join(leaps, "_g").select("receiver_id", "_loss", "_k")
-        j = (state.join(leaps, state["_grp"] == leaps["_g"], "left")
-             .join(debits.select(F.col("receiver_id").alias("_dst"), F.col("_loss"),
-                                 F.col("_k").alias("_dk")), F.col(id_col) == F.col("_dst"), "left"))
-        hit = F.col("_dst").isNotNull()
-        left = F.col(balance) - F.col("_dk") * F.col("_loss")
-        dead = hit & (left <= 0)
-        new = {
-            balance: F.when(dead, F.lit(0)).when(hit, left).otherwise(F.col(balance)).cast(bal_type),
-            active: F.when(dead, F.lit(False)).otherwise(F.col(active)),
-            "damage_taken": F.when(hit, F.col("damage_taken") + F.col("_dk") * F.col("_loss"))
-                             .otherwise(F.col("damage_taken")),
-            "fell_in_round": F.when(dead, (F.col("_r") + F.col("_dk") - 1).cast("int"))
-                              .otherwise(F.col("fell_in_round")),
-            "_r": (F.col("_r") + F.coalesce(F.col("_k"), F.lit(0))).cast("int"),
-            "_open": F.col("_k").isNotNull(),
-        }
-        stepped = j.select(*[new.get(c, F.col(c)).alias(c) for c in [*out_cols, "_grp", "_r", "_open"]],
-                           hit.alias("_hit"))
-        # one job per step: the written state also tells whether any vertex was hit;
-        # a step with no hit leaves the state as it was, and the loop ends
-        seen = Observation(f"hits_{steps}")
-        slot = steps % 2
-        name = f"state-{slot + 1}"
-        folders.writer(stepped.observe(seen, F.count(F.when(F.col("_hit"), 1)).alias("n")).drop("_hit"),
-                       name).parquet(folders.path(name))
-        if not seen.get.get("n"):
-            break
-        state = spark.read.parquet(folders.path(name))
-        steps += 1
-    return state.select(*out_cols), steps
-
-
 def connected_components(spark: SparkSession, edges: DataFrame, work_path: str, *,
                          src: str = "src", dst: str = "dst") -> tuple[DataFrame, int]:
     """Label every endpoint of ``edges`` (taken as undirected) with the lowest id of

@@ -154,7 +154,7 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*[F.col(g).alias(f"_x{g}") for g in gnames], F.col("_b").alias("_xb"),
                             F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_offset"))
-    cond = [F.col(g) == F.col(f"_x{g}") for g in gnames] + [F.col("_b") == F.col("_xb")]
+    cond = [F.col(g).eqNullSafe(F.col(f"_x{g}")) for g in gnames] + [F.col("_b") == F.col("_xb")]
     joined = local.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, graph_messages,
                                       graph_triplets, graph_vertices, random_assign_edges,
                                       star_edges, undirected)
-from lodestar.operators.propagate import attrition_rounds, connected_components, min_propagation
+from lodestar.operators.propagate import connected_components, min_propagation
 from lodestar.operators.reduce import priority_reduce
 from lodestar.operators.scan import sequence_number
 from lodestar.plans.combatants import build_hubs
@@ -165,75 +165,6 @@ def melee_exchange_round(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("combatant_id", "hp", "alive", F.coalesce("loss", F.lit(0)).cast("bigint").alias("loss")))
 
 
-def build_melee_rounds(spark: SparkSession, combatants: DataFrame, engagements: DataFrame,
-                       battles: DataFrame, work_path: str,
-                       default_max_rounds: int = DEFAULT_MAX_ROUNDS,
-                       max_rounds: int | None = None) -> DataFrame:
-    """Melee exchanges repeated round after round.
-
-    In each round every living combatant loses, over all its active engagements,
-    the melee damage of its living opponents beyond its own shield (null readings
-    count 0), all read from the start of the round; reaching 0 hit points kills it.
-    A combatant takes damage only while the round number is within its battle's
-    ``max_rounds`` (``default_max_rounds`` without a battle row) and only if its hit
-    points are known. Rounds stop when a round changes nobody (every later round
-    would repeat it) and at every battle's cap; ``max_rounds``, if given, is an
-    overall limit.
-
-    Only combatants that are alive and have a living opponent can ever change, so
-    the rounds run over that part of the graph alone; it shrinks as combatants fall.
-    Blows depend only on fixed readings, so an engagement that can hurt neither
-    side (no blow above the shield, or unknown hit points) never changes anything
-    and is left out before the graph is split into independent groups; the groups
-    are then smaller and each leaps further per step.
-    """
-    caps = battles.select("battle_id", "max_rounds")
-    v = (combatants.join(caps, "battle_id", "left")
-         .select(F.col("combatant_id").alias("id"), "battle_id", "hp", "alive", "shield", "hit_melee",
-                 F.coalesce("max_rounds", F.lit(default_max_rounds)).alias("cap"),
-                 F.lit(0).cast("bigint").alias("damage_taken"),
-                 F.lit(None).cast("int").alias("fell_in_round")))
-    ends = combatants.select("combatant_id", "hp", "shield", "hit_melee")
-
-    def side(prefix: str) -> DataFrame:
-        return ends.select(*[F.col(c).alias(f"{prefix}_{c}") for c in ends.columns])
-
-    def hurts(frm: str, to: str) -> Column:
-        return (F.col(f"{to}_hp").isNotNull()
-                & (F.coalesce(F.col(f"{frm}_hit_melee"), F.lit(0)) > F.coalesce(F.col(f"{to}_shield"), F.lit(0))))
-
-    live_edges = build_active(combatants, engagements)
-    active = (live_edges.join(side("s"), live_edges["src_id"] == F.col("s_combatant_id"))
-              .join(side("d"), live_edges["dst_id"] == F.col("d_combatant_id"))
-              .where(hurts("s", "d") | hurts("d", "s"))
-              .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
-    # connected groups of the living graph never exchange blows, so each advances alone
-    labels, _ = connected_components(spark, active, f"{work_path}/groups")
-    live = v.join(labels.select("id", F.col("component").alias("group")), "id")
-    state, _ = attrition_rounds(
-        spark, live, active, f"{work_path}/rounds", cols=["shield", "hit_melee"], group="group",
-        blow=F.greatest(F.coalesce("sender_hit_melee", F.lit(0))
-                        - F.coalesce("receiver_shield", F.lit(0)), F.lit(0)),
-        max_rounds=max_rounds or max(1, int(live.agg(F.max("cap")).first()[0] or 1)))
-    changed = state.select("id", F.col("hp").alias("_hp"), F.col("alive").alias("_alive"),
-                           F.col("damage_taken").alias("_dmg"), F.col("fell_in_round").alias("_fell"))
-    j = v.join(changed, "id", "left")
-    hit = F.col("_dmg").isNotNull()
-    return j.select(F.col("id").alias("combatant_id"), "battle_id",
-                    F.when(hit, F.col("_hp")).otherwise(F.col("hp")).alias("hp"),
-                    F.when(hit, F.col("_alive")).otherwise(F.col("alive")).alias("alive"),
-                    F.coalesce("_dmg", F.lit(0)).cast("bigint").alias("damage_taken"),
-                    F.col("_fell").alias("fell_in_round"))
-
-
-def melee_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every combatant after melee exchanges repeated until nobody can hurt anybody
-    or each battle's round cap: final hit points, state, damage taken and the round
-    it fell in."""
-    c, e, b = _tables(spark, tables_dir, "combatants", "engagements", "battles")
-    return build_melee_rounds(spark, c, e, b, new_output_path(spark, "melee_rounds"))
-
-
 def engagement_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per endpoint id: outgoing and incoming engagements and distinct opponents.
 

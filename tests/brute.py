@@ -66,38 +66,3 @@ def components(con) -> dict[int, tuple[int, int]]:
     for c in comp.values():
         sizes[c] += 1
     return {v: (c, sizes[c]) for v, c in comp.items()}
-
-
-def melee_rounds(con) -> dict[int, tuple]:
-    """combatant_id -> (battle_id, hp, alive, damage_taken, fell_in_round), by playing
-    the melee exchanges one round at a time."""
-    from collections import defaultdict as dd
-
-    rows = con.execute("""
-        SELECT c.combatant_id, c.battle_id, c.hp, c.alive, c.shield, c.hit_melee,
-               coalesce(b.max_rounds, 200)
-        FROM combatants c LEFT JOIN battles b USING (battle_id)""").fetchall()
-    v = {r[0]: dict(b=r[1], hp=r[2], alive=r[3], shield=r[4], hit=r[5], cap=r[6], dmg=0, fell=None)
-         for r in rows}
-    edges = [(s, d) for s, d in con.execute("SELECT src_id, dst_id FROM engagements").fetchall()
-             if s in v and d in v]
-    r = 0
-    while True:
-        r += 1
-        loss = dd(int)
-        for s, d in edges:
-            if v[s]["alive"] and v[d]["alive"]:
-                for to, frm in ((d, s), (s, d)):
-                    if v[to]["hp"] is not None and r <= v[to]["cap"]:
-                        loss[to] += max((v[frm]["hit"] or 0) - (v[to]["shield"] or 0), 0)
-        loss = {k: x for k, x in loss.items() if x > 0}
-        if not loss:
-            break
-        for k, x in loss.items():
-            left = v[k]["hp"] - x
-            v[k]["dmg"] += x
-            if left <= 0:
-                v[k]["hp"], v[k]["alive"], v[k]["fell"] = 0, False, r
-            else:
-                v[k]["hp"] = left
-    return {k: (x["b"], x["hp"], x["alive"], x["dmg"], x["fell"]) for k, x in v.items()}

@@ -220,29 +220,10 @@ def test_running_total_splits_a_hot_group(spark):
     assert all(got[("cold", i)] == 2 * (i + 1) for i in range(7))
 
 
-def test_attrition_rounds_leap_equals_round_by_round(spark):
-    from lodestar.operators.propagate import attrition_rounds
-
-    # two separate fights: a duel decided in round 3, and a hub worn down by two
-    # members over many rounds, one of whom stops taking damage after round 2
-    v = spark.createDataFrame([
-        (1, 10, True, 4, 0, 200, 1), (2, 9, True, 3, 0, 200, 1),
-        (3, 100, True, 1, 5, 200, 3), (4, 7, True, 9, 0, 200, 3), (5, 50, True, 8, 0, 2, 3),
-    ], "id long, hp int, alive boolean, hit long, shield long, cap int, grp long")
-    e = spark.createDataFrame([(1, 2), (3, 4), (3, 5)], "src long, dst long")
-    blow = F.greatest(F.col("sender_hit") - F.col("receiver_shield"), F.lit(0))
-    for group in (None, "grp"):
-        state, steps = attrition_rounds(spark, v, e, _work(spark), cols=["hit", "shield"], blow=blow,
-                                        group=group, max_rounds=200)
-        got = {r["id"]: (r["hp"], r["alive"], r["damage_taken"], r["fell_in_round"]) for r in state.collect()}
-        # duel: 1 loses 3 per round, 2 loses 4: 2 falls in round 3 (9 -> 5 -> 1 -> 0)
-        assert got[1] == (1, True, 9, None) and got[2] == (0, False, 12, 3)
-        # 4 loses 1 per round and falls in round 7; 5 takes 1 in rounds 1 and 2 only
-        assert got[4] == (0, False, 7, 7) and got[5] == (48, True, 2, None)
-        # hub 3 loses (9-5)+(8-5) = 7 per round for 7 rounds, then 3 per round:
-        # 51 left after round 7, gone after 17 more rounds
-        assert got[3] == (0, False, 100, 24)
-        assert steps <= 4
+def test_running_total_keeps_null_groups_on_both_paths(spark):
+    df = spark.createDataFrame([(None, 1, 5), (None, 2, 6), (1, 1, 7), (1, 2, 8)], "g int, o int, v int")
+    plain, cut = (sorted(map(str, running_total(df, ["o"], "v", "g", buckets=b).collect())) for b in (None, 3))
+    assert plain == cut and len(cut) == 4
 
 
 def test_graph_build(spark):

@@ -85,9 +85,3 @@ def test_amount_quantiles_within_rank_bound(spark, tables):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert any(abs(k - target) <= 0.01 * n for k in ranks), (weapon, col)
-
-
-def test_melee_rounds_match_round_by_round_play(spark, tables):
-    path, con = tables
-    got = {r["combatant_id"]: tuple(r)[1:] for r in engagements.melee_rounds(spark, path).collect()}
-    assert got == brute.melee_rounds(con)

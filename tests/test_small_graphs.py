@@ -84,13 +84,6 @@ def test_components(spark, tables):
     assert got[14] == (10, 7) and got[20] == (10, 7) and got[31] == (31, 2) and got[40] == (40, 2)
 
 
-def test_melee_rounds(spark, tables):
-    folder, con = tables
-    got = {r["combatant_id"]: tuple(r)[1:] for r in engagements.melee_rounds(spark, folder).collect()}
-    assert got == brute.melee_rounds(con)
-    assert got[13][1] is None and got[15][2] is None and got[30][2] is False
-
-
 def test_battle_graph_stats(spark, tables):
     folder, _ = tables
     got = {r["battle_id"]: tuple(r)[1:] for r in engagements.battle_graph_stats(spark, folder).collect()}
