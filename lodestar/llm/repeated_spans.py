@@ -89,7 +89,7 @@ def _windows(docs: DataFrame, runs: DataFrame, key: str, text: str) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), k)), pa.array(at.astype(np.int32)),
                                                   pa.array(Hashes(t.as_py().encode()).of(at, at + LENGTH).view(np.int64))], ["key", "start", "hash"])
 
-    per_text = write_table(runs.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("r")), "span-open")
+    per_text = runs.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("r"))
     joined = docs.select(F.col(key).cast("long").alias("key"), text).join(per_text, "key").select("key", text, "r.start", "r.n")
     return map_batches(joined, run, "key long, start int, hash long")
 
@@ -116,7 +116,7 @@ def remove_repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "
     removed, in all places. Strings don't cross documents. A null text is empty. Keys
     should be unique integers.
     """
-    spans = write_table(repeated_windows(docs, key, text).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("s")).withColumnRenamed("key", "span_key"), "spans")
+    spans = repeated_windows(docs, key, text).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("s")).withColumnRenamed("key", "span_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
