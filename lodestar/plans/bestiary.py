@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import fold_term, strip_ws
 from lodestar.operators.index import NAME_SEPARATOR, concat_by_key, explode_postings, inverted_index
-from lodestar.session import new_output_path
+from lodestar.session import new_output_path, write_table
 from lodestar.sources.tables import read_table
 from lodestar.sources.text_export import text_sink
 
@@ -62,6 +62,23 @@ def spell_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_spell_record_counts(read_table(spark, tables_dir, "bestiary"))
 
 
+def spell_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of spells that some creature has together, with the number of such creatures
+    and their share of those that have either.
+
+    Spells are paired within one creature's list, and the pairs are counted before they
+    meet the counts per spell. Those are written first, so a spell that is in very many
+    pairs can be split when they are joined.
+    """
+    held = write_table(build_spell_postings(read_table(spark, tables_dir, "bestiary")).distinct(), "held-spells")
+    counts = write_table(held.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "spell-counts")
+    a, b = (held.select("name", F.col("term").alias(t)) for t in ("term_a", "term_b"))
+    both = a.join(b, "name").where("term_a < term_b").groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("n_both"))
+    for t in ("a", "b"):
+        both = both.join(counts.select(F.col("term").alias(f"term_{t}"), F.col("n").alias(f"n_{t}")), f"term_{t}")
+    return both.select("term_a", "term_b", "n_both", (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("share"))
+
+
 def top_spells(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` spells held by the most creatures (ties by term).
 
@@ -130,6 +147,15 @@ SELECT term, count(DISTINCT name) AS n_records, count(*) AS n_postings
 FROM {_POSTINGS} WHERE term IS NOT NULL GROUP BY term
 """
 
+SPELL_AFFINITY_SQL = f"""
+WITH held AS (SELECT DISTINCT term, name FROM {_POSTINGS} WHERE term IS NOT NULL),
+counts AS (SELECT term, count(*) AS n FROM held GROUP BY term),
+pairs AS (SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_both
+          FROM held a JOIN held b ON a.name = b.name AND a.term < b.term GROUP BY 1, 2)
+SELECT term_a, term_b, n_both, n_both / (x.n + y.n - n_both) AS share
+FROM pairs JOIN counts x ON x.term = term_a JOIN counts y ON y.term = term_b
+"""
+
 TOP_SPELLS_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, term, n_records FROM (
   SELECT term, n_records, row_number() OVER (ORDER BY n_records DESC, term) AS rank

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, graph_messages,
                                       graph_triplets, graph_vertices, random_assign_edges,
                                       star_edges, undirected)
-from lodestar.operators.propagate import connected_components, min_propagation
+from lodestar.operators.propagate import connected_components, graph_iterate, min_propagation
 from lodestar.operators.reduce import priority_reduce
 from lodestar.operators.scan import sequence_number
 from lodestar.plans.combatants import build_hubs
-from lodestar.session import new_output_path
+from lodestar.session import new_output_path, write_table
 from lodestar.sources.tables import read_table
 
 DEFAULT_MAX_ROUNDS = 200
@@ -249,6 +249,37 @@ def engagement_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_components(spark, c, e, new_output_path(spark, "engagement_components"))
 
 
+def build_rank(spark: SparkSession, combatants: DataFrame, engagements: DataFrame, work_path: str,
+               damping: float = 0.85, rounds: int = 40) -> DataFrame:
+    """PageRank of living combatants over active engagements, which link both ways.
+
+    A vertex without engagements passes its rank on to all vertices alike; that total is
+    the global value of a round. Such a vertex gets an edge to itself that carries
+    nothing, so it is updated in every round like the others.
+    """
+    active = write_table(build_active(combatants, engagements).select("src_id", "dst_id"), "rank-links")
+    links = active.select(F.explode(F.array("src_id", "dst_id")).alias("_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("links"))
+    ids = combatants.where("alive").select(F.col("combatant_id").alias("id")).distinct()
+    vertices = write_table(ids.join(links, F.col("id") == F.col("_id"), "left")
+                           .select("id", F.coalesce("links", F.lit(0)).alias("links")), "rank-vertices")
+    n = vertices.count()
+    alone = vertices.where("links = 0").select(F.col("id").alias("src_id"), F.col("id").alias("dst_id"))
+    share = F.when(F.col("sender_links") > 0, F.col("sender_rank") / F.col("sender_links")).otherwise(0.0)
+    state, _ = graph_iterate(
+        spark, vertices.withColumn("rank", F.lit(1.0) / F.lit(n)), active.unionByName(alone), work_path,
+        cols=["rank", "links"], send={"share": share}, aggs=[F.sum("share").alias("received")],
+        updates={"rank": (1 - damping) / F.lit(n) + damping * (F.col("received") + F.col("unlinked") / F.lit(n))},
+        scalars=lambda v: v.agg(F.coalesce(F.sum(F.when(F.col("links") == 0, F.col("rank"))), F.lit(0.0)).alias("unlinked")),
+        src="src_id", dst="dst_id", max_rounds=rounds)
+    return state.select(F.col("id").alias("combatant_id"), "rank")
+
+
+def engagement_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each living combatant is among those it is engaged with, directly or not."""
+    c, e = _tables(spark, tables_dir, "combatants", "engagements")
+    return build_rank(spark, c, e, new_output_path(spark, "engagement_rank"))
+
+
 def battle_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per battle: vertices, engagements, active engagements, hub degree, reach."""
     c, e, b = _tables(spark, tables_dir, "combatants", "engagements", "battles")

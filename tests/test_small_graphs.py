@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from lodestar.plans import engagements
+from lodestar.session import new_output_path
 from tests import brute
 from tests.oracle import duck
 
@@ -94,3 +95,18 @@ def test_battle_graph_stats(spark, tables):
     assert got[3] == (3, 2, 1, 1, 0, None)
     # battle 4 has no battles row, so no row here
     assert set(got) == {1, 2, 3}
+
+
+def test_rank_matches_plain_rounds(spark):
+    # made-up fighters: 1-4 linked (1-2 twice), 5 faces itself, 6 and 7 face nobody, 8 is dead
+    pairs = [(1, 2), (2, 1), (1, 3), (4, 3), (5, 5), (6, 8), (8, 99)]
+    c = spark.createDataFrame([(i, i != 8) for i in range(1, 9)] + [(9, None)], "combatant_id long, alive boolean")
+    e = spark.createDataFrame([(i, 1, a, b) for i, (a, b) in enumerate(pairs)], "engagement_id long, battle_id long, src_id long, dst_id long")
+    links = [p for a, b in pairs[:5] for p in ((a, b), (b, a))]
+    sent = {i: sum(a == i for a, _ in links) for i in range(1, 8)}
+    rank = dict.fromkeys(sent, 1 / 7)
+    for _ in range(6):
+        lost = sum(r for i, r in rank.items() if not sent[i])
+        rank = {i: 0.15 / 7 + 0.85 * (sum(rank[a] / sent[a] for a, b in links if b == i) + lost / 7) for i in rank}
+    got = {r.combatant_id: r["rank"] for r in engagements.build_rank(spark, c, e, new_output_path(spark, "rank-test"), rounds=6).collect()}
+    assert got == pytest.approx(rank) and sum(got.values()) == pytest.approx(1)
