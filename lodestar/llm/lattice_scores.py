@@ -29,7 +29,6 @@ from lodestar.llm.text import lower_ascii, words
 from lodestar.llm.workers import map_batches
 from lodestar.session import write_table
 
-LONGEST_PIECE = 12
 FITTING_ROUNDS = 2
 #: words sent to all executors; the others are joined
 FREQUENT_WORDS = 20_000
@@ -50,13 +49,14 @@ class Lattice:
             keys[n] = key
         order = np.argsort(keys)
         self.keys, self.ids, self.weights = keys[order], order, weights
+        self.longest = max(map(len, pieces))
 
     def edges(self, text: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
         """Per span of equally long words, one in each row: piece ids and log probabilities."""
         out = {}
         for i in range(text.shape[1]):
             key = np.zeros(len(text), dtype=np.uint64)
-            for j in range(i + 1, min(text.shape[1], i + LONGEST_PIECE) + 1):
+            for j in range(i + 1, min(text.shape[1], i + self.longest) + 1):
                 key = key * _BASE + text[:, j - 1] + np.uint64(1)
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 fits = self.keys[at] == key
@@ -70,7 +70,7 @@ class Lattice:
         edges = self.edges(text) if edges is None else edges
         sums = [np.zeros(len(text))]
         for j in range(1, text.shape[1] + 1):
-            sums.append(np.logaddexp.reduce([sums[i] + edges[i, j][1] for i in range(max(0, j - LONGEST_PIECE), j) if (i, j) in edges], axis=0))
+            sums.append(np.logaddexp.reduce([sums[i] + edges[i, j][1] for i in range(max(0, j - self.longest), j) if (i, j) in edges], axis=0))
         return sums
 
     def expected(self, text: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class Lattice:
         after: list = [None] * n + [np.zeros(len(text))]
         used = np.zeros(len(self.weights))
         for i in range(n - 1, -1, -1):
-            ways = {j: edges[i, j][1] + after[j] for j in range(i + 1, min(n, i + LONGEST_PIECE) + 1) if (i, j) in edges}
+            ways = {j: edges[i, j][1] + after[j] for j in range(i + 1, min(n, i + self.longest) + 1) if (i, j) in edges}
             after[i] = np.logaddexp.reduce(list(ways.values()), axis=0)
             for j, way in ways.items():
                 used += np.bincount(edges[i, j][0], np.exp(sums[i] + way - sums[-1]), len(used))
@@ -99,7 +99,7 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[list[int], np.ndarray]]:
 
 def fit_pieces(vocabulary: DataFrame, path: str, rounds: int = FITTING_ROUNDS) -> tuple[list[bytes], np.ndarray]:
     """The pieces of a vocabulary file and their log probabilities in the distinct words ``w``."""
-    pieces = [p for _, p in sorted(codec(path).pieces.items()) if len(p) <= LONGEST_PIECE]
+    pieces = [p for _, p in sorted(codec(path).pieces.items())]
     uses = 1 / np.arange(2.0, len(pieces) + 2)
     for _ in range(rounds):
         weights = np.log(uses / uses.sum())
