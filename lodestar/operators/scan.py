@@ -1,16 +1,14 @@
 """Exact running totals and gapless numbering that do not funnel a group into one task.
 
 A window with no partition key (global numbering) or with one hot key (every strike
-on one hub) runs in a single task. Here each row gets a bucket that is a
-deterministic, order-preserving function of its (group, order) key: bucket bounds
-are drawn once from a bounded sample, and a row's bucket is found by a binary search
-written as nested comparisons. A large group is thereby split over many buckets in
-order. Each (group, bucket) computes local running totals; per (group, bucket)
-totals become offsets by a cumulative sum over buckets - a table of at most
-``groups + buckets`` rows - and each row adds its bucket's offset.
-
-Because the bucket is a pure function of the row, recomputing any task after an
-executor loss gives the same numbering.
+on one hub) runs in a single task. Here Spark deals the rows by ranges of their
+(group, order) key, so a large group is cut into many pieces in order, and each row keeps
+the number of its range. Each (group, range) computes local running totals; per
+(group, range) totals become offsets by a cumulative sum over ranges - a table of at most
+``groups + ranges`` rows - and each row adds its range's offset.
+
+The dealt rows are written once, so a task that runs again after an executor loss finds
+the same ranges.
 """
 
 from __future__ import annotations
@@ -19,136 +17,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators._cols import as_col, as_list
+from lodestar.session import write_table
 
-MAX_BUCKETS = 512
-SAMPLE_PER_BUCKET = 20
 # Inputs with at most this many rows (counted, so the bound is proven) are summed in
-# one window per group without buckets: a task sorts that many rows easily, and the
-# sampling job and the offset join are skipped.
+# one window per group without ranges: a task sorts that many rows easily, and the
+# extra shuffle and the offset join are skipped.
 SMALL_INPUT_ROWS = 1_000_000
 
 
-def is_small(df: DataFrame, limit: int = SMALL_INPUT_ROWS) -> tuple[bool, int]:
-    """Count ``df`` once: whether it has at most ``limit`` rows, and the count."""
-    n = df.count()
-    return n <= limit, n
+def is_small(df: DataFrame, limit: int = SMALL_INPUT_ROWS) -> bool:
+    """Whether ``df``, counted, has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, min(buckets, MAX_BUCKETS))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, MAX_BUCKETS))
-
-
-def _key_struct(cols: list[Column], names: list[str]) -> Column:
-    return F.struct(*[c.alias(n) for c, n in zip(cols, names)])
-
-
-def _bounds(df: DataFrame, key: Column, n: int, total: int | None = None) -> list:
-    """Up to ``n - 1`` ascending bucket bounds from a Bernoulli sample of about
-    ``SAMPLE_PER_BUCKET * n`` keys.
-
-    The input is counted first (unless ``total`` gives its row count), so the
-    sampling fraction keeps the sample near that size whatever the number of input
-    partitions; only the sampled keys (at most twice the target, after a limit) are
-    sorted in one task and reach the driver.
-    """
-    if n <= 1:
-        return []
-    if total is None:
-        total = df.count()
-    if total == 0:
-        return []
-    cap = SAMPLE_PER_BUCKET * n
-    frac = min(1.0, 2.0 * cap / total)
-    sample = (df.select(key.alias("_k")).sample(False, frac, seed=17).limit(2 * cap)
-              .orderBy("_k").collect())
-    keys = [r["_k"] for r in sample]
-    if not keys:
-        return []
-    step = len(keys) / n
-    picked = []
-    for i in range(1, n):
-        k = keys[min(len(keys) - 1, int(i * step))]
-        if not picked or k != picked[-1]:
-            picked.append(k)
-    return picked
-
-
-def _literal(row, names: list[str], types: list[str]) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(t).alias(nm) for i, (nm, t) in enumerate(zip(names, types))])
-
-
-def _search(key: Column, bounds: list, lo: int, hi: int, names, types) -> Column:
-    """Bucket index in [lo, hi]: the number of bounds <= key, by binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < _literal(bounds[mid - 1], names, types),
-                  _search(key, bounds, lo, mid - 1, names, types)).otherwise(
-        _search(key, bounds, mid, hi, names, types))
-
-
-def range_bucket(df: DataFrame, cols: list, buckets: int | None = None) -> Column:
-    """An order-preserving bucket number (0-based int) for the composite key ``cols``.
-
-    Bounds come from one bounded sample of ``df`` (see ``_bounds``) and are fixed
-    as literals, so the bucket of a row is a pure function of its key: keys in a
-    lower bucket sort before keys in a higher one, and a key range holding many rows
-    is cut into many buckets. ``buckets`` defaults to the shuffle partition count.
+def in_ranges(df: DataFrame, keys: list[str], ranges: int | None = None, name: str = "_range") -> DataFrame:
+    """``df`` dealt to tasks by ranges of the composite key ``keys``, with the number of
+    the range as column ``name``: lower ranges hold lower keys, and a key prefix with
+    many rows spreads over many ranges. ``ranges`` defaults to the shuffle partition count.
     """
-    key_cols = [as_col(c) for c in cols]
-    names = [f"_k{i}" for i in range(len(key_cols))]
-    keyed = df.select(*[c.alias(nm) for c, nm in zip(key_cols, names)])
-    types = [dict(keyed.dtypes)[nm] for nm in names]
-    bounds = _bounds(keyed, _key_struct([F.col(nm) for nm in names], names), _buckets(df, buckets))
-    if not bounds:
-        return F.lit(0)
-    key = _key_struct(key_cols, names)
-    return _search(key, bounds, 0, len(bounds), names, types).cast("int")
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    return dealt.withColumn(name, F.spark_partition_id())
 
 
 def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
                   partition_by: list | str | None = None, name: str = "running",
-                  buckets: int | None = None) -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Inclusive running sum of ``value`` (1 per row when ``None``) within
     ``partition_by`` groups, in ``order_by`` order, as a ``bigint`` column ``name``.
 
     ``order_by`` must be a total order within each group (end it with a unique key)
     and group and order keys must not be null; rows are then numbered or summed
-    exactly and repeatably. Without an explicit ``buckets`` count, an input of at
+    exactly and repeatably. Without an explicit ``ranges`` count, an input of at
     most ``SMALL_INPUT_ROWS`` rows is summed by a plain window per group.
     """
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
     val = F.lit(1) if value is None else as_col(value)
-    total = None
-    if buckets is None:
-        small, total = is_small(df)
-        if small:
-            w = (Window.partitionBy(*group).orderBy(*order)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            return df.withColumn(name, F.sum(val.cast("bigint")).over(w).cast("bigint"))
-    n = _buckets(df, buckets)
+    if ranges is None and is_small(df):
+        w = (Window.partitionBy(*group).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(name, F.sum(val.cast("bigint")).over(w).cast("bigint"))
 
     gnames = [f"_g{i}" for i in range(len(group))]
     onames = [f"_o{i}" for i in range(len(order))]
     base = df.select("*", val.cast("bigint").alias("_val"),
                      *[g.alias(gn) for g, gn in zip(group, gnames)],
                      *[o.alias(on) for o, on in zip(order, onames)])
-    knames = [*gnames, *onames]
-    types = [dict(base.dtypes)[k] for k in knames]
-    key = _key_struct([F.col(k) for k in knames], knames)
-    bounds = _bounds(base, key, n, total)
-    bucket = _search(key, bounds, 0, len(bounds), knames, types) if bounds else F.lit(0)
-    tagged = base.withColumn("_b", bucket.cast("int"))
+    tagged = write_table(in_ranges(base, [*gnames, *onames], ranges, "_b"), "ranges")
 
     local_w = (Window.partitionBy(*gnames, "_b").orderBy(*onames)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.withColumn("_local", F.sum("_val").over(local_w))
 
-    # per-bucket totals read only the key columns and combine on every map task
+    # per-range totals read only the key columns and combine on every map task
     totals = tagged.groupBy(*gnames, "_b").agg(F.sum("_val").alias("_btotal"))
     before = (Window.partitionBy(*gnames).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -161,7 +82,7 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
 
 
 def sequence_number(df: DataFrame, order_by: list, name: str = "seq",
-                    buckets: int | None = None) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Number all rows 1..n without gaps or repeats in ``order_by`` order (which must
     be a total order of non-null keys)."""
-    return running_total(df, order_by, None, None, name, buckets)
+    return running_total(df, order_by, None, None, name, ranges)

@@ -206,7 +206,7 @@ def test_star_edges(graph):
 
 def test_sequence_number(spark, graph):
     _, e = graph
-    got = {(r["src"], r["dst"]): r["seq"] for r in sequence_number(e, [F.col("src"), F.col("dst")], buckets=3).collect()}
+    got = {(r["src"], r["dst"]): r["seq"] for r in sequence_number(e, [F.col("src"), F.col("dst")], ranges=3).collect()}
     assert got[(1, 2)] == 1 and got[(1, 9)] == 6 and got[(3, 4)] == 7
     assert sorted(got.values()) == list(range(1, 8))
 
@@ -214,7 +214,7 @@ def test_sequence_number(spark, graph):
 def test_running_total_splits_a_hot_group(spark):
     rows = [("hot", i, 1) for i in range(500)] + [("cold", i, 2) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, o int, v int")
-    out = running_total(df, [F.col("o")], "v", ["g"], "run", buckets=16)
+    out = running_total(df, [F.col("o")], "v", ["g"], "run", ranges=16)
     got = {(r["g"], r["o"]): r["run"] for r in out.collect()}
     assert all(got[("hot", i)] == i + 1 for i in range(500))
     assert all(got[("cold", i)] == 2 * (i + 1) for i in range(7))
@@ -222,7 +222,7 @@ def test_running_total_splits_a_hot_group(spark):
 
 def test_running_total_keeps_null_groups_on_both_paths(spark):
     df = spark.createDataFrame([(None, 1, 5), (None, 2, 6), (1, 1, 7), (1, 2, 8)], "g int, o int, v int")
-    plain, cut = (sorted(map(str, running_total(df, ["o"], "v", "g", buckets=b).collect())) for b in (None, 3))
+    plain, cut = (sorted(map(str, running_total(df, ["o"], "v", "g", ranges=b).collect())) for b in (None, 3))
     assert plain == cut and len(cut) == 4
 
 

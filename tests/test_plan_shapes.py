@@ -54,7 +54,7 @@ def test_global_numbering_is_not_one_task(spark, tables):
     from lodestar.operators.scan import sequence_number
 
     e = spark.read.parquet(f"{tables}/engagements.parquet")
-    numbered = sequence_number(e, [F.col("src_id"), F.col("dst_id"), F.col("engagement_id")], buckets=8)
+    numbered = sequence_number(e, [F.col("src_id"), F.col("dst_id"), F.col("engagement_id")], ranges=8)
     lines = _plan(numbered).splitlines()
     assert any("hashpartitioning(_b" in ln for ln in lines)
     for i, ln in enumerate(lines):
@@ -73,7 +73,7 @@ def test_bucketed_and_plain_running_totals_agree(spark, data_root):
     order = [F.col("struck_at"), F.col("strike_id")]
     for group in (None, ["target_id"]):
         plain = running_total(s, order, "amount", group, "run")
-        bucketed = running_total(s, order, "amount", group, "run", buckets=64)
+        bucketed = running_total(s, order, "amount", group, "run", ranges=64)
         a = {r["strike_id"]: r["run"] for r in plain.select("strike_id", "run").collect()}
         b = {r["strike_id"]: r["run"] for r in bucketed.select("strike_id", "run").collect()}
         assert a == b
