@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_pairs, decision_lists
+from lodestar.llm import byte_pairs, decision_lists, ranked_bytes
 from lodestar.llm.fuzzy_lines import drop_repeated_lines
 from lodestar.llm.kneser_ney import judge
 from lodestar.llm.lattice_scores import score_texts
 from lodestar.llm.near_duplicates import near_duplicate_groups
 from lodestar.llm.repeated_spans import remove_repeated_spans
 from lodestar.llm.shard_cuts import assign_shards
+from lodestar.llm.source_divergence import audit_sources
 from lodestar.llm.source_mix import mix_sources
 from lodestar.llm.text import word_count
 from lodestar.session import write_table
@@ -119,3 +120,13 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     mixed = mix_sources(docs, size=word_count(F.col("text"))).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
     taken = docs.select(F.struct("*").alias("row")).join(write_table(mixed, "mixed"), F.col("row.doc_id") == F.col("mixed_id"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which terms."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by a multilingual rank file and decode it; digests of both."""
+    return ranked_bytes.round_trip(read_table(spark, tables_dir, "documents"))
