@@ -39,46 +39,52 @@ def in_ranges(df: DataFrame, keys: list[str], ranges: int | None = None, name: s
     return dealt.withColumn(name, F.spark_partition_id())
 
 
-def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
-                  partition_by: list | str | None = None, name: str = "running",
-                  ranges: int | None = None) -> DataFrame:
-    """Inclusive running sum of ``value`` (1 per row when ``None``) within
-    ``partition_by`` groups, in ``order_by`` order, as a ``bigint`` column ``name``.
-
-    ``order_by`` must be a total order within each group (end it with a unique key)
-    and group and order keys must not be null; rows are then numbered or summed
-    exactly and repeatably. Without an explicit ``ranges`` count, an input of at
-    most ``SMALL_INPUT_ROWS`` rows is summed by a plain window per group.
+def running_totals(df: DataFrame, order_by: list, values: dict[str, Column],
+                   partition_by: list | str | None = None, ranges: int | None = None) -> DataFrame:
+    """Inclusive running sums within ``partition_by`` groups, in ``order_by`` order, one
+    ``bigint`` column for each of ``values``.
+
+    ``order_by`` must be a total order within each group (end it with a unique key),
+    nulls first; rows are then summed exactly and repeatably. Without an explicit
+    ``ranges`` count, an input of at most ``SMALL_INPUT_ROWS`` rows is summed by a plain
+    window per group.
     """
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
-    val = F.lit(1) if value is None else as_col(value)
+    values = {name: v.cast("bigint") for name, v in values.items()}
     if ranges is None and is_small(df):
         w = (Window.partitionBy(*group).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(name, F.sum(val.cast("bigint")).over(w).cast("bigint"))
+        return df.select("*", *[F.sum(v).over(w).cast("bigint").alias(name) for name, v in values.items()])
 
     gnames = [f"_g{i}" for i in range(len(group))]
     onames = [f"_o{i}" for i in range(len(order))]
-    base = df.select("*", val.cast("bigint").alias("_val"),
-                     *[g.alias(gn) for g, gn in zip(group, gnames)],
-                     *[o.alias(on) for o, on in zip(order, onames)])
+    vnames = [f"_v{i}" for i in range(len(values))]
+    base = df.select("*", *[c.alias(n) for cs, ns in ((group, gnames), (order, onames), (values.values(), vnames))
+                            for c, n in zip(cs, ns)])
     tagged = write_table(in_ranges(base, [*gnames, *onames], ranges, "_b"), "ranges")
 
     local_w = (Window.partitionBy(*gnames, "_b").orderBy(*onames)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumn("_local", F.sum("_val").over(local_w))
+    local = tagged.select("*", *[F.sum(v).over(local_w).alias(f"_local{v}") for v in vnames])
 
     # per-range totals read only the key columns and combine on every map task
-    totals = tagged.groupBy(*gnames, "_b").agg(F.sum("_val").alias("_btotal"))
+    totals = tagged.groupBy(*gnames, "_b").agg(*[F.sum(v).alias(v) for v in vnames])
     before = (Window.partitionBy(*gnames).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*[F.col(g).alias(f"_x{g}") for g in gnames], F.col("_b").alias("_xb"),
-                            F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_offset"))
+                            *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before{v}") for v in vnames])
     cond = [F.col(g).eqNullSafe(F.col(f"_x{g}")) for g in gnames] + [F.col("_b") == F.col("_xb")]
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
+    return local.join(offsets, cond, "inner").select(
+        *df.columns, *[(F.col(f"_before{v}") + F.col(f"_local{v}")).cast("bigint").alias(name)
+                       for name, v in zip(values, vnames)])
+
+
+def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
+                  partition_by: list | str | None = None, name: str = "running",
+                  ranges: int | None = None) -> DataFrame:
+    """``running_totals`` of one ``value``, or of 1 per row when ``None``."""
+    return running_totals(df, order_by, {name: F.lit(1) if value is None else as_col(value)}, partition_by, ranges)
 
 
 def sequence_number(df: DataFrame, order_by: list, name: str = "seq",
