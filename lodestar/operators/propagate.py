@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.spread import spread_join
+
 
 class _RoundFolders:
     """Writes round data below a work folder, reusing folders to bound storage.
@@ -200,16 +202,19 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_path: str,
         return (df.where(F.col(a) != F.col(b))
                 .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
 
+    def spread(e: DataFrame, low: DataFrame) -> DataFrame:
+        return spread_join(e, low.drop("n"), "u", sizes=low.select("u", "n"), total=2 * size)
+
     def large_star(e: DataFrame) -> DataFrame:
         # every neighbour larger than u is linked to the smallest of u and its neighbours
         both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        return oriented(both.join(low, "u").where(F.col("v") > F.col("u")), "v", "m")
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+        return oriented(spread(both, low).where(F.col("v") > F.col("u")), "v", "m")
 
     def small_star(e: DataFrame) -> DataFrame:
         # u and its smaller neighbours are linked to the smallest of them
-        low = e.groupBy("u").agg(F.min("v").alias("m"))
-        moved = e.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        low = e.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+        moved = spread(e, low).select(F.col("v").alias("a"), F.col("m").alias("b"))
         return oriented(moved.union(low.select(F.col("u").alias("a"), F.col("m").alias("b"))), "a", "b")
 
     current = folders.write(oriented(raw, "a", "b"), "edges-0")

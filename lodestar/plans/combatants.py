@@ -4,7 +4,7 @@ survivors and per-battle overviews.
 
 A battle's hub is its slot-1 combatant with the lowest id. Hubs are found by a
 partial aggregate per battle and joined back on ``battle_id``; a battle holding a
-large share of the combatants is split by adaptive skew-join handling.
+large share of the combatants is dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from lodestar.operators.ledger import apply_debits, debit_totals
 from lodestar.operators.lookup import group_scalar, range_lookup
 from lodestar.operators.reduce import nearest_active
 from lodestar.operators.sampling import hash_sample
+from lodestar.operators.spread import spread_join
 from lodestar.session import write_table
 from lodestar.sources.tables import read_table
 
@@ -89,7 +90,7 @@ def build_hubs(combatants: DataFrame) -> DataFrame:
 def build_hub_shield(combatants: DataFrame) -> DataFrame:
     hubs = build_hubs(combatants).select("battle_id", "hub_id",
                                          F.coalesce("shield", F.lit(0)).alias("hub_shield"))
-    j = combatants.select("combatant_id", "battle_id").join(hubs, "battle_id", "left")
+    j = spread_join(combatants.select("combatant_id", "battle_id"), hubs, "battle_id", "left")
     return j.select("combatant_id", "battle_id", "hub_id",
                     F.coalesce("hub_shield", F.lit(0)).cast("int").alias("hub_shield"))
 
@@ -112,7 +113,8 @@ def build_excess(combatants: DataFrame) -> DataFrame:
     """Per battle with combatants: excess damage beyond the hub's shield."""
     hubs = build_hubs(combatants).select("battle_id", "hub_id",
                                          F.coalesce("shield", F.lit(0)).alias("_threshold"))
-    j = combatants.join(hubs, "battle_id", "left")
+    j = spread_join(combatants.select("battle_id", "combatant_id", "alive", "dist", "hit_melee", "hit_ranged"),
+                    hubs, "battle_id", "left")
     members = F.coalesce(F.col("alive"), F.lit(False)) & (
         F.col("hub_id").isNull() | (F.col("combatant_id") != F.col("hub_id")))
     return banded_excess_sum(j, "dist", "hit_melee", "hit_ranged",

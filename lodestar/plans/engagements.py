@@ -17,6 +17,7 @@ from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, g
 from lodestar.operators.propagate import connected_components, graph_iterate, min_propagation
 from lodestar.operators.reduce import priority_reduce
 from lodestar.operators.scan import sequence_number
+from lodestar.operators.spread import spread_join
 from lodestar.plans.combatants import build_hubs
 from lodestar.session import new_output_path, write_table
 from lodestar.sources.tables import read_table
@@ -148,7 +149,7 @@ def melee_exchange_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     c, e = _tables(spark, tables_dir, "combatants", "engagements")
     m = build_messages(c, e, ["hit_melee"])
     shield = c.select(F.col("combatant_id").alias("receiver_id"), F.col("shield").alias("_shield"))
-    per = m.join(shield, "receiver_id", "left").select(
+    per = spread_join(m, shield, "receiver_id", "left").select(
         "receiver_id",
         F.greatest(F.coalesce("sender_hit_melee", F.lit(0)) - F.coalesce("_shield", F.lit(0)), F.lit(0))
         .alias("_loss"))

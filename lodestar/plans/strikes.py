@@ -21,6 +21,7 @@ from lodestar.functions.time import utc_day
 from lodestar.operators.reduce import rank_desc_within, top_k_per_group
 from lodestar.operators.sampling import hash_sample
 from lodestar.operators.scan import running_total
+from lodestar.operators.spread import spread_join
 from lodestar.session import write_table
 from lodestar.sources.tables import read_table
 
@@ -174,7 +175,7 @@ def target_share_in_battle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("amount").cast("bigint").alias("damage")), "target_share_in_battle")
     totals = per.groupBy("battle_id").agg(F.sum("damage").alias("_total"))
     ranked = rank_desc_within(per, ["battle_id"], "damage")
-    j = ranked.join(totals, "battle_id")
+    j = spread_join(ranked, totals, "battle_id")
     share = F.when(F.col("_total") != 0, F.col("damage") / F.col("_total"))
     return j.select("battle_id", "target_id", "damage", "rank", share.alias("share"))
 
@@ -304,7 +305,7 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select(F.col("combatant_id").alias("target_id")).join(
                    combatants.select(F.col("combatant_id").alias("target_id"), F.col("hp").alias("start_hp")),
                    "target_id"))
-    debits = write_table(pos.join(victims, "target_id"), f"{run}/victim_debits")
+    debits = write_table(spread_join(pos, victims, "target_id"), f"{run}/victim_debits")
     run_sum = running_total(debits, [F.col("struck_at"), F.col("strike_id")], "amount", ["target_id"], "_run")
     hit = run_sum.where(F.col("_run") >= F.col("start_hp"))
     first = hit.groupBy("target_id").agg(
