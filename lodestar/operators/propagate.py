@@ -42,7 +42,11 @@ class _RoundFolders:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         self.writer(df, name).parquet(self.path(name))
-        return df.sparkSession.read.parquet(self.path(name))
+        return self.read(df, name)
+
+    def read(self, df: DataFrame, name: str) -> DataFrame:
+        """What was written from ``df``, whose schema saves looking it up in the files."""
+        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
 
 
 def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, work_path: str,
@@ -91,28 +95,13 @@ def min_propagation(spark: SparkSession, seeds: DataFrame, edges: DataFrame, wor
     return state, rounds
 
 
-def _round_messages(edges: DataFrame, state: DataFrame, id_col: str, src: str, dst: str,
-                    cols: list[str]) -> DataFrame:
-    """Both-way messages along ``edges``, each carrying the sender's and the
-    receiver's ``cols`` as ``sender_*`` and ``receiver_*``."""
-    from lodestar.operators.graph import graph_triplets
-
-    trip = graph_triplets(edges, state, id_col, src, dst, [], cols)
-
-    def msg(to: str, frm: str) -> Column:
-        return F.struct(F.col(to).alias("receiver_id"), F.col(frm).alias("sender_id"),
-                        *[F.col(f"{'src' if frm == src else 'dst'}_{c}").alias(f"sender_{c}") for c in cols],
-                        *[F.col(f"{'src' if to == src else 'dst'}_{c}").alias(f"receiver_{c}") for c in cols])
-
-    return trip.select(F.inline(F.array(msg(dst, src), msg(src, dst))))
-
-
 def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, work_path: str, *,
                   cols: list[str], send: dict[str, Column], aggs: list[Column],
                   updates: dict[str, Column], active: Column | None = None,
                   where: Column | None = None, keep: Column | None = None,
                   id_col: str = "id", src: str = "src", dst: str = "dst",
                   max_rounds: int = 200, round_col: str = "round",
+                  receiver_cols: list[str] | None = None,
                   scalars: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
     """Run a vertex program in synchronous rounds and return the final vertices and
     the number of rounds that changed something.
@@ -120,8 +109,10 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     Round ``r`` (1-based, available as column ``round_col``):
 
     1. along every edge whose two endpoints satisfy ``active``, a message goes each
-       way, carrying ``sender_<c>`` and ``receiver_<c>`` for ``c`` in ``cols``, all
-       read from the state at the start of the round;
+       way, carrying ``sender_<c>`` for ``c`` in ``cols`` and ``receiver_<c>`` for ``c``
+       in ``receiver_cols`` (by default the same), all read from the state at the start
+       of the round. A program that needs nothing of the receiver saves a join by
+       passing an empty list;
     2. messages failing ``where`` are dropped; ``send`` adds computed message columns;
     3. messages are merged per ``receiver_id`` with ``aggs`` (partial aggregation on
        every map task, so a hub receiving from everyone is cheap); merged rows
@@ -135,19 +126,20 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
     ``updates`` may use them. It is evaluated once per round as a scalar subquery.
 
     The loop stops when a round leaves no merged message or after ``max_rounds``.
-    Each round's messages and state are written to ``work_path`` (shared storage)
-    and read back, so the plan stays one round deep, size estimates stay honest and
-    a lost executor costs at most the current round.
+    The edges are written once, in both directions, and a round is one job: it reads
+    them and the vertices and writes the new vertices to ``work_path`` (shared storage).
+    So the plan stays one round deep, size estimates stay honest and a lost executor
+    costs at most the current round.
     """
-    from lodestar.operators.graph import graph_active_edges, graph_join_vertices
+    from lodestar.operators.graph import graph_join_vertices
 
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
-    # the edge list is written once, so no round re-derives it from its sources
+    receiver_cols = cols if receiver_cols is None else receiver_cols
     folders = _RoundFolders(work_path)
-    e = folders.write(edges.select(src, dst), "edges")
+    ends = [F.struct(F.col(a).alias("sender_id"), F.col(b).alias("receiver_id")) for a, b in ((src, dst), (dst, src))]
+    links = folders.write(edges.select(F.inline(F.array(*ends))), "links")
     state = folders.write(vertices, "state-0")
-    done = 0
     for r in range(1, max_rounds + 1):
         base = state
         if scalars is not None:
@@ -155,8 +147,11 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
             one = scalars(state)
             packed = one.select(F.struct(*one.columns).alias("_s")).scalar()
             base = state.withColumn("_s", packed).select(*state.columns, "_s.*")
-        live = graph_active_edges(e, base, id_col, src, dst, active) if active is not None else e
-        msgs = _round_messages(live, base, id_col, src, dst, cols).withColumn(round_col, F.lit(r))
+        live = base if active is None else base.where(active)
+        msgs = links.join(live.select(F.col(id_col).alias("sender_id"), *[F.col(c).alias(f"sender_{c}") for c in cols]), "sender_id")
+        if receiver_cols or active is not None:
+            msgs = msgs.join(live.select(F.col(id_col).alias("receiver_id"), *[F.col(c).alias(f"receiver_{c}") for c in receiver_cols]), "receiver_id")
+        msgs = msgs.withColumn(round_col, F.lit(r))
         if where is not None:
             msgs = msgs.where(where)
         if send:
@@ -164,15 +159,16 @@ def graph_iterate(spark: SparkSession, vertices: DataFrame, edges: DataFrame, wo
         merged = msgs.groupBy("receiver_id").agg(*aggs)
         if keep is not None:
             merged = merged.where(keep)
-        slot = r % 2
-        merged = folders.write(merged, f"messages-{slot}")
-        if merged.isEmpty():
-            break
-        done = r
-        stepped = graph_join_vertices(base.withColumn(round_col, F.lit(r)), merged, id_col,
-                                      "receiver_id", updates).select(*state.columns)
-        state = folders.write(stepped, f"state-{slot + 1}")
-    return state, done
+        seen = Observation(f"round_{r}")
+        # a null that only a vertex with a merged message changes tells how many there are
+        before = base.withColumns({round_col: F.lit(r), "_hit": F.lit(None).cast("int")})
+        stepped = graph_join_vertices(before, merged, id_col, "receiver_id", updates | {"_hit": F.lit(1)})
+        name = f"state-{r % 2 + 1}"
+        folders.writer(stepped.observe(seen, F.count("_hit").alias("n")).select(*state.columns), name).parquet(folders.path(name))
+        if seen.get["n"] == 0:
+            return state, r - 1
+        state = folders.read(state, name)
+    return state, max_rounds
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, work_path: str, *,
@@ -227,7 +223,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_path: str,
         name = f"edges-{slot + 1}"
         folders.writer(small_star(large_star(current)).observe(seen, F.count(F.lit(1)).alias("n")),
                        name).parquet(folders.path(name))
-        nxt = spark.read.parquet(folders.path(name))
+        nxt = folders.read(current, name)
         new_size = seen.get.get("n")
         # both are sets: equal sizes and nothing new means the same edges
         if new_size == size and nxt.join(current, ["u", "v"], "left_anti").isEmpty():

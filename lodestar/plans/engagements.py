@@ -254,25 +254,28 @@ def build_rank(spark: SparkSession, combatants: DataFrame, engagements: DataFram
                damping: float = 0.85, rounds: int = 40) -> DataFrame:
     """PageRank of living combatants over active engagements, which link both ways.
 
-    A vertex without engagements passes its rank on to all vertices alike; that total is
-    the global value of a round. Such a vertex gets an edge to itself that carries
-    nothing, so it is updated in every round like the others.
+    Vertices without engagements pass their rank on to all vertices alike; that total is
+    the global value of a round. They receive nothing else, so all have the same rank, which
+    follows from that of the round before, and only linked vertices take part in the rounds.
     """
     active = write_table(build_active(combatants, engagements).select("src_id", "dst_id"), "rank-links")
     links = active.select(F.explode(F.array("src_id", "dst_id")).alias("_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("links"))
     ids = combatants.where("alive").select(F.col("combatant_id").alias("id")).distinct()
-    vertices = write_table(ids.join(links, F.col("id") == F.col("_id"), "left")
-                           .select("id", F.coalesce("links", F.lit(0)).alias("links")), "rank-vertices")
-    n = vertices.count()
-    alone = vertices.where("links = 0").select(F.col("id").alias("src_id"), F.col("id").alias("dst_id"))
-    share = F.when(F.col("sender_links") > 0, F.col("sender_rank") / F.col("sender_links")).otherwise(0.0)
+    vertices = write_table(ids.join(links, F.col("id") == F.col("_id"), "left").select("id", "links"), "rank-vertices")
+    n, n_linked = vertices.agg(F.count(F.lit(1)), F.count("links")).first()
+    if n == 0:
+        return vertices.select(F.col("id").alias("combatant_id"), F.lit(0.0).alias("rank"))
+    shares, alone = [], 1 / n
+    for _ in range(rounds):
+        shares.append((1 - damping) / n + damping * (n - n_linked) * alone / n)
+        alone = shares[-1]
+    given = F.element_at(F.array(*map(F.lit, shares)), F.col("round"))
     state, _ = graph_iterate(
-        spark, vertices.withColumn("rank", F.lit(1.0) / F.lit(n)), active.unionByName(alone), work_path,
-        cols=["rank", "links"], send={"share": share}, aggs=[F.sum("share").alias("received")],
-        updates={"rank": (1 - damping) / F.lit(n) + damping * (F.col("received") + F.col("unlinked") / F.lit(n))},
-        scalars=lambda v: v.agg(F.coalesce(F.sum(F.when(F.col("links") == 0, F.col("rank"))), F.lit(0.0)).alias("unlinked")),
-        src="src_id", dst="dst_id", max_rounds=rounds)
-    return state.select(F.col("id").alias("combatant_id"), "rank")
+        spark, vertices.where("links > 0").withColumn("rank", F.lit(1 / n)), active, work_path, cols=["rank", "links"], receiver_cols=[],
+        send={"share": F.col("sender_rank") / F.col("sender_links")}, aggs=[F.sum("share").alias("received")],
+        updates={"rank": given + damping * F.col("received")}, src="src_id", dst="dst_id", max_rounds=rounds)
+    rest = vertices.where("links IS NULL").select("id", F.lit(alone).alias("rank"))
+    return state.select(F.col("id").alias("combatant_id"), "rank").union(rest)
 
 
 def engagement_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
