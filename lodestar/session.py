@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: tables written by this process, with their folders
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "lodestar",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -90,4 +95,17 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_output_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)  # known, so no job looks it up
+    table = spark.read.schema(df.schema).parquet(path)  # known, so no job looks it up
+    _written[table] = path
+    return table
+
+
+def drop_tables(*tables: DataFrame) -> None:
+    """Delete tables that ``write_table`` returned, once everything made from them is written.
+
+    Until then a lost executor's work may have to be done again from them.
+    """
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
