@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.workers import map_batches
-from lodestar.session import write_table
+from lodestar.session import drop_tables, write_table
 
 LENGTH = 200
 _BASE = 0x9E3779B97F4A7C15
@@ -56,10 +56,18 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def _runs(docs: DataFrame, key: str, text: str) -> DataFrame:
+ROW = "struct<k:long,p:long>"
+
+
+def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``row, text``; rows that share a key, or have none, are told apart by their text."""
+    return docs.select(F.struct(F.col(key).cast("long").alias("k"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("p")).alias("row"), F.col(text).alias("text"))
+
+
+def _runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for row, t in enumerate(batch.column(1)):
                 b = (t.as_py() or "").encode()
                 if len(b) < LENGTH:
                     continue
@@ -72,51 +80,56 @@ def _runs(docs: DataFrame, key: str, text: str) -> DataFrame:
                 start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
                 n = np.diff(np.append(start, len(least)))
                 whole = hashes.of(start, start + n - 1 + LENGTH) ^ n.astype(np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), k)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(start), row))), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
                                                   pa.array(least[start].view(np.int64)), pa.array(whole.view(np.int64)),
-                                                  pa.array(np.isin(least[start], placed[times > 1]))], ["key", "start", "n", "least", "whole", "within"])
+                                                  pa.array(np.isin(least[start], placed[times > 1]))], ["row", "start", "n", "least", "whole", "within"])
 
-    return map_batches(docs.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull()), run, "key long, start int, n int, least long, whole long, within boolean")
+    return map_batches(docs, run, f"row {ROW}, start int, n int, least long, whole long, within boolean")
 
 
-def _windows(docs: DataFrame, runs: DataFrame, key: str, text: str) -> DataFrame:
+def _windows(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """A hash of each window in the given runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, t, starts, ns in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), batch.column(3), strict=True):
+            for row, (t, starts, ns) in enumerate(zip(*batch.columns[1:], strict=True)):
                 at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts.as_py(), ns.as_py(), strict=True)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), k)), pa.array(at.astype(np.int32)),
-                                                  pa.array(Hashes(t.as_py().encode()).of(at, at + LENGTH).view(np.int64))], ["key", "start", "hash"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32)),
+                                                  pa.array(Hashes(t.as_py().encode()).of(at, at + LENGTH).view(np.int64))], ["row", "start", "hash"])
 
-    per_text = runs.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("r"))
-    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(per_text, "key").select("key", text, "r.start", "r.n")
-    return map_batches(joined, run, "key long, start int, hash long")
+    per_text = runs.groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("r"))
+    joined = docs.join(per_text, "row").select("row", "text", "r.start", "r.n")
+    return map_batches(joined, run, f"row {ROW}, start int, hash long")
 
 
-def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, start, n``: from ``start`` on, ``n`` windows that each occur again somewhere."""
-    runs = write_table(_runs(docs, key, text), "span-runs")
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """``row, start, n`` from ``row, text``: from ``start`` on, ``n`` windows that each occur again somewhere."""
+    runs = write_table(_runs(docs), "span-runs")
     # a least hash at two places of one run also repeats
     again = write_table(runs.groupBy("least").agg(F.count(F.lit(1)).alias("c"), F.max("within").alias("w")).where("c > 1 OR w").select("least"), "span-again")
     found = write_table(runs.drop("within").join(again, "least"), "span-candidates")
-    wholes = write_table(found.groupBy("whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start")).alias("first")), "span-wholes")
-    counted = write_table(found.join(wholes, "whole").select("key", "start", "n", "least", "copies", (F.struct("key", "start") == F.col("first")).alias("first")), "span-counted")
-    settled = counted.where("copies > 1").select("key", "start", "n")
+    drop_tables(runs, again)
+    wholes = write_table(found.groupBy("whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start")).alias("first")), "span-wholes")
+    counted = write_table(found.join(wholes, "whole").select("row", "start", "n", "least", "copies", (F.struct("row", "start") == F.col("first")).alias("first")), "span-counted")
+    drop_tables(found, wholes)
+    settled = counted.where("copies > 1").select("row", "start", "n")
     unsettled = counted.where("copies = 1").select("least").distinct()
-    windows = write_table(_windows(docs, counted.where("first").join(unsettled, "least", "left_semi").select("key", "start", "n"), key, text), "span-windows")
+    windows = write_table(_windows(docs, counted.where("first").join(unsettled, "least", "left_semi").select("row", "start", "n")), "span-windows")
     twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("hash")
-    return settled.union(windows.join(twice, "hash").select("key", "start", F.lit(1).alias("n")))
+    spans = write_table(settled.union(windows.join(twice, "hash").select("row", "start", F.lit(1).alias("n"))), "span-repeats")
+    drop_tables(counted, windows)
+    return spans
 
 
 def remove_repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key, n_bytes, n_removed, n_spans, kept`` (the bytes left, in order).
 
     Every byte in a string of ``LENGTH`` bytes that also starts elsewhere in the input is
-    removed, in all places. Strings don't cross documents. A null text is empty. Keys
-    should be unique integers.
+    removed, in all places. Strings don't cross documents. A null text is empty. Keys are
+    integers; rows with a null or repeated key are documents of their own.
     """
-    spans = repeated_windows(docs, key, text).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("s")).withColumnRenamed("key", "span_key")
+    rows = _rows(docs, key, text)
+    spans = repeated_windows(rows).groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("s"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +143,8 @@ def remove_repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "
                 gone = np.cumsum(edges)[:-1] > 0
                 rows.append((len(b), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum()), b[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64()] * 3 + [pa.binary()])]],
-                                             ["key", "n_bytes", "n_removed", "n_spans", "kept"])
+                                             ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.select(F.col(key).cast("long").alias("key"), text).join(spans, F.col("key") == F.col("span_key"), "left").select("key", text, "s.start", "s.n")
-    return map_batches(joined, run, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    joined = rows.join(spans, "row", "left").select("row", "text", "s.start", "s.n")
+    cut = map_batches(joined, run, f"row {ROW}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cut.select(F.col("row.k").alias(key), "n_bytes", "n_removed", "n_spans", "kept")
