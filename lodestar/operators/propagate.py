@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.scan import SMALL_INPUT_ROWS
 from lodestar.operators.spread import spread_join
 
 
@@ -199,6 +200,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_path: str,
                 .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
 
     def spread(e: DataFrame, low: DataFrame) -> DataFrame:
+        if size <= SMALL_INPUT_ROWS:  # any task can hold all edges of a hub
+            return e.join(low.drop("n"), "u")
         return spread_join(e, low.drop("n"), "u", sizes=low.select("u", "n"), total=2 * size)
 
     def large_star(e: DataFrame) -> DataFrame:
@@ -221,7 +224,10 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_path: str,
         slot = rounds % 2
         seen = Observation(f"edges_{rounds}")
         name = f"edges-{slot + 1}"
-        folders.writer(small_star(large_star(current)).observe(seen, F.count(F.lit(1)).alias("n")),
+        starred = large_star(current)
+        if size > SMALL_INPUT_ROWS:  # read several times below
+            starred = folders.write(starred, "starred")
+        folders.writer(small_star(starred).observe(seen, F.count(F.lit(1)).alias("n")),
                        name).parquet(folders.path(name))
         nxt = folders.read(current, name)
         new_size = seen.get.get("n")
