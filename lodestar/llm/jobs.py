@@ -92,8 +92,10 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: documents without repeated lines; those that lose all their lines go."""
-    left = drop_repeated_lines(docs)
-    return left.where((F.col("n_lines_removed") == 0) | F.col("text").rlike("\\S")).select(docs.columns)
+    # other columns get names that no step uses
+    plain = docs.toDF(*[c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns)])
+    left = drop_repeated_lines(plain)
+    return left.where((F.col("n_lines_removed") == 0) | F.col("text").rlike("\\S")).select(plain.columns).toDF(*docs.columns)
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def judge(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
     compare with, are kept.
     """
     known = trusted.select(F.col(key).alias("trusted_key")).distinct()
-    model = train(docs.join(sent_if_small(known), F.col(key) == F.col("trusted_key"), "left_semi"), text)
+    model = train(docs.select(key, text).join(sent_if_small(known), F.col(key) == F.col("trusted_key"), "left_semi"), text)
     scored = write_table(perplexities(docs, model, key=key, text=text, lang=lang), "perplexities")
     most: Column = F.percentile_approx("perplexity", part, 10_000)
     good = write_table(scored.join(known, F.col(key) == F.col("trusted_key"), "left_semi"), "trusted")
