@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from lodestar.functions.bands import reach_band
 from lodestar.functions.text import strip_ws
 from lodestar.functions.time import utc_day
+from lodestar.operators.cores import core_numbers
 from lodestar.operators.reduce import rank_desc_within, top_k_per_group
 from lodestar.operators.sampling import hash_sample
 from lodestar.operators.scan import running_total
 from lodestar.operators.spread import spread_join
-from lodestar.session import write_table
+from lodestar.session import new_output_path, write_table
 from lodestar.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 600
@@ -314,6 +315,14 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "_k.struck_at", "_k.start_hp", F.col("_k._run").alias("damage_at_kill"))
 
 
+def strike_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each combatant is in the fighting: the largest k for which it is in a group
+    whose members each fought at least k others of the group."""
+    strikes = read_table(spark, tables_dir, "strikes")
+    cores, _ = core_numbers(strikes, new_output_path(spark, "strike_core"), src="attacker_id", dst="target_id")
+    return cores.select(F.col("id").alias("combatant_id"), F.col("degree").alias("n_opponents"), "core")
+
+
 _DEDUP = "dedup AS (SELECT DISTINCT * FROM strikes)"
 _COUNTED = "counted AS (SELECT * FROM dedup WHERE amount IS NOT NULL AND amount >= 0)"
 _WEAPON = "lower(regexp_replace(weapon, '^\\s+|\\s+$', '', 'g'))"
