@@ -118,10 +118,17 @@ def fluent_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the mix of sources; a document taken twice is there twice."""
-    mixed = mix_sources(docs, size=word_count(F.col("text"))).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
-    taken = docs.select(F.struct("*").alias("row")).join(write_table(mixed, "mixed"), F.col("row.doc_id") == F.col("mixed_id"))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Pipeline stage: the mix of sources; a document taken twice is there twice.
+
+    Documents are drawn by id, source and a hash of the text, so rows that share an id or
+    have none are drawn each for itself. Equal rows share their draw but for the one at
+    the edge of a source's target, with which all its equals are taken.
+    """
+    row_key = F.struct(F.col("doc_id"), F.col("source"), F.xxhash64("text"))
+    mixed = mix_sources(docs.select(F.to_json(row_key).alias("row_key"), "source", "text"), key="row_key", size=word_count(F.col("text")))
+    copies = write_table(mixed.where("copies > 0").groupBy(F.col("row_key").alias("mixed")).agg(F.max("copies").alias("n")), "mixed")
+    taken = docs.select(F.struct("*").alias("row"), F.to_json(row_key).alias("mixed")).join(copies, "mixed")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
 
 
 def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:

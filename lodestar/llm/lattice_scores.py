@@ -30,6 +30,8 @@ from lodestar.llm.workers import map_batches
 from lodestar.session import write_table
 
 FITTING_ROUNDS = 2
+#: bytes from which on a word is worked on alone, all its places at once
+LONG_WORD = 256
 #: words sent to all executors; the others are joined
 FREQUENT_WORDS = 20_000
 #: stands for the end of a text; no word contains a blank
@@ -37,20 +39,40 @@ END = " "
 _BASE = np.uint64(0x100000001B3)
 
 
+def _path_sums(places: int, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log probability of all paths from place 0 to each place, over edges in any order."""
+    order = np.argsort(ends, kind="stable")
+    starts, weights = starts[order], weights[order]
+    first = np.searchsorted(ends[order], np.arange(places + 1)).tolist()
+    sums = np.zeros(places)
+    for j in range(1, places):
+        into = slice(first[j], first[j + 1])
+        sums[j] = np.logaddexp.reduce(sums[starts[into]] + weights[into])
+    return sums
+
+
 class Lattice:
     """Pieces with their log probabilities."""
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
-        keys = np.zeros(len(pieces), dtype=np.uint64)
+        begun = {}  # what some piece begins with, and the number of the piece if it is one
         for n, p in enumerate(pieces):
             key = 0
             for b in p:
                 key = (key * int(_BASE) + b + 1) % 2**64
-            keys[n] = key
+                begun.setdefault(key, -1)
+            begun[key] = n
+        keys, ids = np.fromiter(begun.keys(), np.uint64, len(begun)), np.fromiter(begun.values(), np.int64, len(begun))
         order = np.argsort(keys)
-        self.keys, self.ids, self.weights = keys[order], order, weights
+        self.keys, self.ids, self.weights = keys[order], ids[order], weights
         self.longest = max(map(len, pieces))
 
+    def _found(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece with each key (-1: none), and whether any piece begins with it."""
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        begun = self.keys[at] == key
+        return np.where(begun, self.ids[at], -1), begun
+
     def edges(self, text: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
         """Per span of equally long words, one in each row: piece ids and log probabilities."""
         out = {}
@@ -58,13 +80,28 @@ class Lattice:
             key = np.zeros(len(text), dtype=np.uint64)
             for j in range(i + 1, min(text.shape[1], i + self.longest) + 1):
                 key = key * _BASE + text[:, j - 1] + np.uint64(1)
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                fits = self.keys[at] == key
-                if fits.any():
-                    ids = self.ids[at]
-                    out[i, j] = ids, np.where(fits, self.weights[ids], -np.inf)
+                ids, begun = self._found(key)
+                if not begun.any():
+                    break
+                if (ids >= 0).any():
+                    out[i, j] = np.maximum(ids, 0), np.where(ids >= 0, self.weights[ids], -np.inf)
         return out
 
+    def edges_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece id of every edge of one word, found at all places at once."""
+        at, key, out = np.arange(len(word)), np.zeros(len(word), dtype=np.uint64), []
+        for n in range(1, self.longest + 1):
+            inside = at + n <= len(word)
+            at, key = at[inside], key[inside]
+            key = key * _BASE + word[at + n - 1] + np.uint64(1)
+            ids, begun = self._found(key)
+            out.append((at[ids >= 0], at[ids >= 0] + n, ids[ids >= 0]))
+            at, key = at[begun], key[begun]
+            if not len(at):
+                break
+        starts, ends, ids = map(np.concatenate, zip(*out))
+        return starts, ends, ids
+
     def forward(self, text: np.ndarray, edges: dict | None = None) -> list[np.ndarray]:
         """Log probability of all paths to each place; the last is the word's."""
         edges = self.edges(text) if edges is None else edges
@@ -73,12 +110,29 @@ class Lattice:
             sums.append(np.logaddexp.reduce([sums[i] + edges[i, j][1] for i in range(max(0, j - self.longest), j) if (i, j) in edges], axis=0))
         return sums
 
+    def score(self, text: np.ndarray) -> np.ndarray:
+        """Log probability of equally long words, one in each row."""
+        if text.shape[1] <= LONG_WORD:
+            return self.forward(text)[-1]
+        found = []
+        for word in text:
+            starts, ends, ids = self.edges_of(word)
+            found.append(_path_sums(len(word) + 1, starts, ends, self.weights[ids])[-1])
+        return np.array(found)
+
     def expected(self, text: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all words and their paths."""
+        n, used = text.shape[1], np.zeros(len(self.weights))
+        if n > LONG_WORD:
+            for word in text:
+                starts, ends, ids = self.edges_of(word)
+                before = _path_sums(n + 1, starts, ends, self.weights[ids])
+                after = _path_sums(n + 1, n - ends, n - starts, self.weights[ids])[::-1]
+                used += np.bincount(ids, np.exp(before[starts] + self.weights[ids] + after[ends] - before[-1]), len(used))
+            return used
         edges = self.edges(text)
-        sums, n = self.forward(text, edges), text.shape[1]
+        sums = self.forward(text, edges)
         after: list = [None] * n + [np.zeros(len(text))]
-        used = np.zeros(len(self.weights))
         for i in range(n - 1, -1, -1):
             ways = {j: edges[i, j][1] + after[j] for j in range(i + 1, min(n, i + self.longest) + 1) if (i, j) in edges}
             after[i] = np.logaddexp.reduce(list(ways.values()), axis=0)
@@ -143,7 +197,7 @@ def score_texts(docs: DataFrame, training: Column, *, key: str = "doc_id", text:
         for batch in batches:
             found = np.zeros(batch.num_rows)
             for rows, text in _by_length(batch):
-                found[rows] = lattice.forward(text)[-1]
+                found[rows] = lattice.score(text)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["w", "c", "paths"])
 
     seen = F.greatest(F.col("c") - discount, F.lit(0.0)) / max(total, 1)
