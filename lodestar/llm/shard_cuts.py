@@ -65,15 +65,15 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
 def assign_shards(docs: DataFrame, shards: int, *, key: str = "doc_id", text: str = "text", row_bytes: int = 8) -> DataFrame:
     """Put every row into a shard: ``key, size, text_crc32, shard, slot``.
 
-    ``size`` is the text's length in UTF-8 bytes plus ``row_bytes``; a null text has none
-    and forms a group of its own with other null texts. Slots number each shard's rows
+    ``size`` is the text's length in UTF-8 bytes plus ``row_bytes``; a null text
+    counts as an empty one. Slots number each shard's rows
     from 0 without gaps. Rows with equal keys and texts are interchangeable.
     """
-    t = F.col(text)
+    t = F.coalesce(F.col(text), F.lit(""))
     place = F.shiftrightunsigned(F.xxhash64(t), 64 - PLACE_BITS).cast("int")
     rows = write_table(docs.select(
-        F.col(key), (F.coalesce(F.octet_length(t), F.lit(0)) + row_bytes).cast("long").alias("size"),
-        F.crc32(F.coalesce(t, F.lit("")).cast("binary")).alias("text_crc32"), place.alias("place")), "shard-rows")
+        F.col(key), (F.octet_length(t) + row_bytes).cast("long").alias("size"),
+        F.crc32(t.cast("binary")).alias("text_crc32"), place.alias("place")), "shard-rows")
     totals = {r["place"]: r["size"] for r in rows.groupBy("place").agg(F.sum("size").alias("size")).collect()}
     cuts = minimax_cuts([totals.get(i, 0) for i in range(2**PLACE_BITS)], shards)
     shard = reduce(Column.__add__, [(F.col("place") >= c).cast("int") for c in cuts], F.lit(0))
