@@ -1,112 +1,105 @@
 """Perplexity of documents under an interpolated modified Kneser-Ney model of trusted text.
 
-The model sees bytes as ``SYMBOLS`` kinds: small letters, capitals, other letters, digits,
-white space, common punctuation and other signs. So it has at most ``SYMBOLS ** ORDER``
-n-grams, about a million, however much text it learns from. Spark counts them in parts of
-the trusted documents and adds the parts up by n-gram; the finished table is small enough
-to go to every task, where documents are scored whole. A document is kept if its
-perplexity is within what nearly all trusted documents of its language have.
+The model counts pairs of adjacent words, so it grows with the text it learns from. Signs
+of scripts that put no blanks between words are words of their own. A word's probability
+after another comes from how often that pair was seen, less a discount; what discounts free
+goes to the word's chance after any word, which rests on how many different words it
+followed (Chen and Goodman, 1999), and at last to words never seen, as one.
+
+Counts stay in tables. They meet the distinct pairs of all documents in joins by pair and
+by word, and the pairs then bring their probabilities to the documents. A document is kept
+if its perplexity is within what nearly all trusted documents of its language have, measured
+on trusted documents that the model did not learn from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lodestar.llm.workers import map_batches, sent_if_small
+from lodestar.llm.text import words
+from lodestar.llm.workers import sent_if_small
 from lodestar.session import write_table
 
-SYMBOLS, ORDER = 32, 4
 TRUSTED_PART = 0.995
+#: one in so many trusted documents sets limits instead of being learned from
+HELD_OUT = 4
+#: pairs sent to all executors; the others are joined
+FREQUENT_PAIRS = 100_000
+#: the places before and after a text; no word hashes to them but by rare chance
+START, END = 0, 1
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
-def _kinds() -> np.ndarray:
-    kinds = np.full(256, 31)
-    kinds[128:] = 26
-    kinds[ord("a"):ord("z") + 1] = np.arange(26)
-    for kind, signs in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\n\x0b\x0c\r", b".,;:'\"?-()"), 27):
-        kinds[list(signs)] = kind
-    return kinds
-
-
-KINDS = _kinds()
-
-
-def grams(text: str | None) -> np.ndarray:
-    """The number of the n-gram that ends at each byte; white space stands before the text."""
-    kinds = np.concatenate([np.full(ORDER - 1, KINDS[32]), KINDS[np.frombuffer((text or "").encode(), dtype=np.uint8)]])
-    n = len(kinds) - ORDER + 1
-    return sum(kinds[i:i + n] * SYMBOLS ** (ORDER - 1 - i) for i in range(ORDER))
-
-
-def smoothed(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol after the others, from n-gram counts.
-
-    Lower orders count in how many contexts a symbol follows, not how often (Chen and
-    Goodman, 1999). Each order has three discounts, estimated from how many n-grams occur
-    once to four times; the lowest interpolates with equal chances.
-    """
-    orders = [counts.reshape(-1, SYMBOLS)]
-    while len(orders[-1]) > 1:
-        orders.append((orders[-1].reshape(SYMBOLS, -1) > 0).sum(axis=0).reshape(-1, SYMBOLS))
-    lower = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for c in reversed(orders):
-        n = [max(1, int((c == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        cut = np.array([0.0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))])[np.minimum(c, 3)]
-        total = c.sum(axis=1, keepdims=True)
-        below = np.tile(lower, (len(c) // len(lower), 1))
-        lower = np.where(total > 0, (c - cut + cut.sum(axis=1, keepdims=True) * below) / np.maximum(total, 1), below)
-    return np.log(lower.ravel())
+def word_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, before, word``: every two adjacent words of each text, as hashes, and its ends.
+    Texts without words have none."""
+    ids = F.transform(words(F.lower(F.regexp_replace(F.col(text), _UNSPACED, " $1 "))), lambda w: F.xxhash64(w))
+    hashed = docs.select(F.col(key).alias("key"), ids.alias("ids")).where(F.size("ids") > 0)
+    ends = F.arrays_zip(F.array_prepend("ids", F.lit(START).cast("long")).alias("before"), F.array_append("ids", F.lit(END).cast("long")).alias("word"))
+    return hashed.select("key", F.inline(ends).alias("before", "word"))
 
 
-def train(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """The model of all rows of ``texts``."""
+def discounts(n: Row) -> list[float]:
+    """What to take off a count of 1, 2 and 3 or more, from how many counts are 1 to 4."""
+    n = [max(1, x or 0) for x in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-        for batch in batches:
-            for t in batch.column(0):
-                counts += np.bincount(grams(t.as_py()), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
-    counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-    for r in map_batches(texts.select(text), run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[r["gram"]] = r["n"]
-    return smoothed(counts)
+def _cut(n: str, cuts: list[float]) -> Column:
+    return F.when(F.col(n) == 1, cuts[0]).when(F.col(n) == 2, cuts[1]).otherwise(cuts[2])
 
 
-def perplexities(docs: DataFrame, model: np.ndarray, *, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """``key, lang, perplexity`` per byte; null for a text without bytes."""
-    table = model.astype(np.float32)
+def pair_scores(trusted: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add ``score``, the log probability of ``word`` after ``before``, to the distinct pairs
+    ``asked``. The model learns from the pairs ``trusted``, which repeat."""
+    how_many = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
+    seen = write_table(trusted.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n")), "seen-pairs")
+    cuts = discounts(seen.agg(*how_many).first())
+    pairs = seen.select("before", "word", (F.col("n") - _cut("n", cuts)).alias("own"))
+    after = seen.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(_cut("n", cuts)) / F.sum("n")).alias("free"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [float(np.exp(-table[g].mean(dtype=np.float64))) if len(g := grams(t.as_py())) else None for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], [key, "lang", "perplexity"])
+    follows = write_table(seen.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "seen-words")
+    *counts, total, kinds = follows.agg(*how_many, F.sum("n"), F.count(F.lit(1))).first()
+    low = discounts(counts)
+    rest = follows.agg(F.sum(_cut("n", low))).first()[0]
+    unseen = (rest or 1.0) / (total or 1) / (kinds + 1)
+    alone = follows.select("word", ((F.col("n") - _cut("n", low)) / F.lit(total or 1) + unseen).alias("alone"))
 
-    return map_batches(docs.select(key, F.col(lang).alias("lang"), text), run, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang string, perplexity double")
+    joined = asked.join(pairs, ["before", "word"], "left").join(sent_if_small(after), "before", "left").join(sent_if_small(alone), "word", "left")
+    chance = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0)) + F.coalesce("free", F.lit(1.0)) * F.coalesce("alone", F.lit(unseen))
+    return joined.select(*asked.columns, F.log(chance).alias("score"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", part: float = TRUSTED_PART) -> DataFrame:
     """Per document: ``key, lang, perplexity, most, kept``.
 
-    ``trusted`` has the keys of the documents to learn from. ``most`` is the perplexity that
-    the given part of a language's trusted documents does not exceed; a language without
-    any is held to that of all. Documents without text, or without any trusted text to
-    compare with, are kept.
+    ``trusted`` has the keys of trusted documents; one in ``HELD_OUT`` of them, by a hash of
+    the key, only serves to set limits. ``most`` is the perplexity that the given part of
+    these does not exceed in a language; a language without any is held to the highest of
+    the others.
+    Documents without words (perplexity null), or without any limit, are kept. Rows that
+    share a key, a null one included, are scored as one text.
     """
-    known = trusted.select(F.col(key).alias("trusted_key")).distinct()
-    model = train(docs.select(key, text).join(sent_if_small(known), F.col(key) == F.col("trusted_key"), "left_semi"), text)
-    scored = write_table(perplexities(docs, model, key=key, text=text, lang=lang), "perplexities")
-    most: Column = F.percentile_approx("perplexity", part, 10_000)
-    good = write_table(scored.join(known, F.col(key) == F.col("trusted_key"), "left_semi"), "trusted")
-    limits = good.groupBy(F.col("lang").alias("l")).agg(most.alias("own")).where("own IS NOT NULL")
-    joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("l")), "left").crossJoin(F.broadcast(good.agg(most.alias("all"))))
-    return joined.select(key, "lang", "perplexity", F.coalesce("own", "all").alias("most")).withColumn(
-        "kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)))
+    known = trusted.select(F.col(key).alias("key")).distinct()
+    held_out = F.pmod(F.xxhash64(F.lit("limits"), "key"), F.lit(HELD_OUT)) == 0
+    good = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sent_if_small(known.where(~held_out)), "key", "left_semi")
+    pairs = word_pairs(docs, key, text)
+    table = write_table(pair_scores(word_pairs(good, "key", "text"), pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("uses"))), "pair-scores")
+
+    frequent = write_table(table.orderBy(F.desc("uses"), "before", "word").limit(FREQUENT_PAIRS).drop("uses"), "frequent-pairs")
+    each = pairs.join(F.broadcast(frequent), ["before", "word"], "left")
+    rare = each.where(F.col("score").isNull()).drop("score").join(table.drop("uses"), ["before", "word"])
+    sums = [F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")]
+    parts = each.where(F.col("score").isNotNull()).groupBy("key").agg(*sums).union(rare.groupBy("key").agg(*sums))
+    found = parts.groupBy(F.col("key").alias("found")).agg(F.exp(-F.sum("score") / F.sum("n")).alias("perplexity"))
+    slim = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
+    scored = write_table(slim.join(found, F.col("key").eqNullSafe(F.col("found")), "left").drop("found"), "perplexities")
+
+    most = F.percentile_approx("perplexity", part, 10_000)
+    limits = write_table(scored.join(known.where(held_out), "key", "left_semi").groupBy("lang").agg(most.alias("own")), "limits")
+    by_lang = limits.where("own IS NOT NULL").select(F.col("lang").alias("l"), "own")
+    highest = F.lit(limits.agg(F.max("own")).first()[0]).cast("double")
+    joined = scored.join(by_lang, F.col("lang").eqNullSafe(F.col("l")), "left").withColumn("most", F.coalesce("own", highest))
+    return joined.select(F.col("key").alias(key), "lang", "perplexity", "most", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)).alias("kept"))
