@@ -24,8 +24,9 @@ from lodestar.session import write_table
 TRUSTED_PART = 0.995
 #: one in so many trusted documents sets limits instead of being learned from
 HELD_OUT = 4
-#: pairs sent to all executors; the others are joined
-FREQUENT_PAIRS = 100_000
+#: pairs that make up more than this share of all, so fewer than its inverse, are sent to all
+#: executors; the others are joined
+FREQUENT_SHARE = 1 / 500_000
 #: the places before and after a text; no word hashes to them but by rare chance
 START, END = 0, 1
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
@@ -88,7 +89,8 @@ def judge(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
     pairs = word_pairs(docs, key, text)
     table = write_table(pair_scores(word_pairs(good, "key", "text"), pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("uses"))), "pair-scores")
 
-    frequent = write_table(table.orderBy(F.desc("uses"), "before", "word").limit(FREQUENT_PAIRS).drop("uses"), "frequent-pairs")
+    enough = (table.agg(F.sum("uses")).first()[0] or 0) * FREQUENT_SHARE
+    frequent = table.where(F.col("uses") > enough).drop("uses")
     each = pairs.join(F.broadcast(frequent), ["before", "word"], "left")
     rare = each.where(F.col("score").isNull()).drop("score").join(table.drop("uses"), ["before", "word"])
     sums = [F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")]

@@ -32,8 +32,9 @@ from lodestar.session import write_table
 FITTING_ROUNDS = 2
 #: bytes from which on a word is worked on alone, all its places at once
 LONG_WORD = 256
-#: words sent to all executors; the others are joined
-FREQUENT_WORDS = 20_000
+#: words that make up more than this share of all, so fewer than its inverse, are sent to all
+#: executors; the others are joined
+FREQUENT_SHARE = 1 / 200_000
 #: stands for the end of a text; no word contains a blank
 END = " "
 _BASE = np.uint64(0x100000001B3)
@@ -207,7 +208,8 @@ def score_texts(docs: DataFrame, training: Column, *, key: str = "doc_id", text:
         "w", F.col("c").alias("known"), score.alias("score"), F.log10((F.col("c") + 0.5) / (total + 0.5 * (types + 1))).alias("base"))
     table = write_table(raw.select("word", "w", "n").join(scored, "w").select("word", "n", (F.col("known") > 0).cast("long").alias("known"), "score", "base"), "lattice-scores")
 
-    frequent = write_table(table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).drop("n"), "lattice-frequent")
+    enough = (table.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE
+    frequent = table.where(F.col("n") > enough).drop("n")
     each = tokens.select("key", "word").join(F.broadcast(frequent), "word", "left")
     rare = each.where(F.col("score").isNull()).select("key", "word").join(table.drop("n"), "word")
     sums = [F.count(F.lit(1)).alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score")]
