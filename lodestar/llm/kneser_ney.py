@@ -1,103 +1,160 @@
 """Perplexity of documents under an interpolated modified Kneser-Ney model of trusted text.
 
-The model counts pairs of adjacent words, so it grows with the text it learns from. Signs
-of scripts that put no blanks between words are words of their own. A word's probability
-after another comes from how often that pair was seen, less a discount; what discounts free
-goes to the word's chance after any word, which rests on how many different words it
-followed (Chen and Goodman, 1999), and at last to words never seen, as one.
-
-Counts stay in tables. They meet the distinct pairs of all documents in joins by pair and
-by word, and the pairs then bring their probabilities to the documents. A document is kept
-if its perplexity is within what nearly all trusted documents of its language have, measured
-on trusted documents that the model did not learn from.
+The model counts runs of ``ORDER`` characters of any script as they are, so it grows with
+the text it learns from. A character's chance after others comes from how often that run was
+seen, less a discount; what discounts free goes to the chance after one character less, which
+rests on how many different characters stood before (Chen and Goodman, 1999), and at last to
+characters never seen, as one.
+
+Counts stay in tables, one for each length, and meet the runs asked for in joins. The scores
+of frequent runs, a bounded number, go to every task that reads documents; all other runs of
+a document are joined with theirs. A document is kept if its perplexity is within what nearly
+all trusted documents of its language have, measured on trusted documents that the model did
+not learn from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.text import words
-from lodestar.llm.workers import sent_if_small
+from lodestar.llm.workers import map_batches, sent_if_small
+from lodestar.operators.spread import spread_join
 from lodestar.session import write_table
 
+ORDER = 4
 TRUSTED_PART = 0.995
 #: one in so many trusted documents sets limits instead of being learned from
 HELD_OUT = 4
-#: pairs that make up more than this share of all, so fewer than its inverse, are sent to all
-#: executors; the others are joined
+#: runs that make up more than this share of the trusted text, so fewer than its inverse, go to every task
 FREQUENT_SHARE = 1 / 500_000
-#: the places before and after a text; no word hashes to them but by rare chance
-START, END = 0, 1
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-
-
-def word_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, before, word``: every two adjacent words of each text, as hashes, and its ends.
-    Texts without words have none."""
-    ids = F.transform(words(F.lower(F.regexp_replace(F.col(text), _UNSPACED, " $1 "))), lambda w: F.xxhash64(w))
-    hashed = docs.select(F.col(key).alias("key"), ids.alias("ids")).where(F.size("ids") > 0)
-    ends = F.arrays_zip(F.array_prepend("ids", F.lit(START).cast("long")).alias("before"), F.array_append("ids", F.lit(END).cast("long")).alias("word"))
-    return hashed.select("key", F.inline(ends).alias("before", "word"))
-
-
-def discounts(n: Row) -> list[float]:
+#: characters counted together before they are added up by run
+COUNTED = 1_000_000
+#: stands before each text
+BEFORE = "\n" * (ORDER - 1)
+
+
+def run_keys(text: str) -> np.ndarray:
+    """A number for each run of ``ORDER`` characters in ``text``, in order."""
+    signs = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    n = max(0, len(signs) - ORDER + 1)
+    keys = np.zeros(n, dtype=np.uint64)
+    for i in range(ORDER):
+        keys = (keys ^ signs[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+def count_runs(texts: DataFrame, text: str = "text") -> DataFrame:
+    """``run, n``: how often each run of ``ORDER`` characters occurs in all rows."""
+
+    def counted(parts: list[str]) -> pa.RecordBatch:
+        keys = [run_keys(p) for p in parts]
+        starts = np.cumsum([0, *map(len, parts)])
+        places = np.concatenate([s + np.arange(len(k)) for s, k in zip(starts, keys, strict=False)])
+        _, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+        whole = "".join(parts)
+        return pa.RecordBatch.from_arrays([pa.array([whole[i:i + ORDER] for i in places[first].tolist()], pa.string()), pa.array(n)], ["run", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for t in batch.column(0):
+                parts.append(BEFORE + (t.as_py() or ""))
+                size += len(parts[-1])
+                if size > COUNTED:
+                    yield counted(parts)
+                    parts, size = [], 0
+        if parts:
+            yield counted(parts)
+
+    return map_batches(texts.select(text), count, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def _discount(counts: DataFrame) -> Column:
     """What to take off a count of 1, 2 and 3 or more, from how many counts are 1 to 4."""
-    n = [max(1, x or 0) for x in n]
+    n = [max(1, x) for x in counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()]
     y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
-
-
-def _cut(n: str, cuts: list[float]) -> Column:
-    return F.when(F.col(n) == 1, cuts[0]).when(F.col(n) == 2, cuts[1]).otherwise(cuts[2])
-
-
-def pair_scores(trusted: DataFrame, asked: DataFrame) -> DataFrame:
-    """Add ``score``, the log probability of ``word`` after ``before``, to the distinct pairs
-    ``asked``. The model learns from the pairs ``trusted``, which repeat."""
-    how_many = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
-    seen = write_table(trusted.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n")), "seen-pairs")
-    cuts = discounts(seen.agg(*how_many).first())
-    pairs = seen.select("before", "word", (F.col("n") - _cut("n", cuts)).alias("own"))
-    after = seen.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(_cut("n", cuts)) / F.sum("n")).alias("free"))
-
-    follows = write_table(seen.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "seen-words")
-    *counts, total, kinds = follows.agg(*how_many, F.sum("n"), F.count(F.lit(1))).first()
-    low = discounts(counts)
-    rest = follows.agg(F.sum(_cut("n", low))).first()[0]
-    unseen = (rest or 1.0) / (total or 1) / (kinds + 1)
-    alone = follows.select("word", ((F.col("n") - _cut("n", low)) / F.lit(total or 1) + unseen).alias("alone"))
-
-    joined = asked.join(pairs, ["before", "word"], "left").join(sent_if_small(after), "before", "left").join(sent_if_small(alone), "word", "left")
-    chance = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0)) + F.coalesce("free", F.lit(1.0)) * F.coalesce("alone", F.lit(unseen))
-    return joined.select(*asked.columns, F.log(chance).alias("score"))
+    cuts = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+    return F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+
+
+class Model:
+    """Tables of chances for runs of 1 to ``ORDER`` characters, from the counts ``run, n``."""
+
+    def __init__(self, counts: DataFrame):
+        self.levels = []
+        for length in range(ORDER, 0, -1):
+            cut = _discount(counts)
+            after = counts.groupBy(F.substring("run", 1, length - 1).alias("before")).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("free"))
+            own = counts.select("run", F.substring("run", 1, length - 1).alias("before"), (F.col("n") - cut).alias("left")).join(after, "before")
+            self.levels.insert(0, (write_table(own.select("run", (F.col("left") / F.col("total")).alias("own")), "run-chances"), write_table(after.select("before", "free"), "run-rests")))
+            if length > 1:
+                counts = write_table(counts.groupBy(F.substring("run", 2, length - 1).alias("run")).agg(F.count(F.lit(1)).alias("n")), "shorter-runs")
+        self.unseen = 1 / (counts.count() + 1)
+
+    def scores(self, asked: DataFrame) -> DataFrame:
+        """Add ``score``, the log probability of a run's last character after the others."""
+        found = asked.withColumn("chance", F.lit(self.unseen))
+        for length, (own, rest) in enumerate(self.levels, 1):
+            start = ORDER - length + 1
+            found = (found.withColumn("_run", F.substring("run", start, length)).withColumn("_before", F.substring("run", start, length - 1))
+                     .join(own.withColumnRenamed("run", "_run"), "_run", "left").join(rest.withColumnRenamed("before", "_before"), "_before", "left")
+                     .select(*asked.columns, (F.coalesce("own", F.lit(0.0)) + F.coalesce("free", F.lit(1.0)) * F.col("chance")).alias("chance")))
+        return found.select(*asked.columns, F.log("chance").alias("score"))
+
+
+def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``found, perplexity`` per distinct ``key`` of ``docs`` (``key, text``) by a model of
+    ``counts``; null for an empty text."""
+    model = Model(counts)
+    enough = (counts.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE
+    frequent = model.scores(counts.where(F.col("n") > enough).select("run")).toArrow()
+    known = run_keys("".join(frequent["run"].to_pylist()))[::ORDER]
+    order = np.argsort(known)
+    # the last entry is met by no run but by rare chance
+    known, table = np.append(known[order], np.uint64(2**64 - 1)), np.append(frequent["score"].to_numpy()[order], model.unseen)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums, sizes, others = [], [], []
+            for t in batch.column(1):
+                text = BEFORE + (t.as_py() or "")
+                keys = run_keys(text)
+                at = np.searchsorted(known, keys)
+                met = known[at] == keys
+                sums.append(float(table[at[met]].sum()))
+                sizes.append(len(keys))
+                others.append([text[i:i + ORDER] for i in np.flatnonzero(~met).tolist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64()), pa.array(sizes, pa.int64()), pa.array(others, pa.list_(pa.string()))], ["key", "score", "n", "others"])
+
+    first = write_table(map_batches(docs.select("key", "text"), score, f"key {docs.schema['key'].dataType.simpleString()}, score double, n long, others array<string>"), "frequent-runs")
+    rare = first.select("key", F.explode("others").alias("run")).groupBy("key", "run").agg(F.count(F.lit(1)).alias("uses"))
+    sizes = write_table(rare.groupBy("run").agg(F.count(F.lit(1)).alias("n")), "rare-runs")
+    joined = spread_join(rare, model.scores(sizes.select("run")), "run", sizes=sizes)
+    parts = first.select("key", "score", "n").union(joined.select("key", F.col("score") * F.col("uses"), F.lit(0).cast("long")))
+    return parts.groupBy(F.col("key").alias("found")).agg(F.exp(F.try_divide(-F.sum("score"), F.sum("n"))).alias("perplexity"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang", part: float = TRUSTED_PART) -> DataFrame:
     """Per document: ``key, lang, perplexity, most, kept``.
 
     ``trusted`` has the keys of trusted documents; one in ``HELD_OUT`` of them, by a hash of
-    the key, only serves to set limits. ``most`` is the perplexity that the given part of
-    these does not exceed in a language; a language without any is held to the highest of
-    the others.
-    Documents without words (perplexity null), or without any limit, are kept. Rows that
-    share a key, a null one included, are scored as one text.
+    the key, only serves to set limits. ``most`` is the perplexity per character that the
+    given part of these does not exceed in a language; a language without any is held to the
+    highest of the others. Documents without text (perplexity null), or without any limit,
+    are kept. Rows that share a key, a null one included, are scored as one text.
     """
     known = trusted.select(F.col(key).alias("key")).distinct()
     held_out = F.pmod(F.xxhash64(F.lit("limits"), "key"), F.lit(HELD_OUT)) == 0
-    good = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sent_if_small(known.where(~held_out)), "key", "left_semi")
-    pairs = word_pairs(docs, key, text)
-    table = write_table(pair_scores(word_pairs(good, "key", "text"), pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("uses"))), "pair-scores")
-
-    enough = (table.agg(F.sum("uses")).first()[0] or 0) * FREQUENT_SHARE
-    frequent = table.where(F.col("uses") > enough).drop("uses")
-    each = pairs.join(F.broadcast(frequent), ["before", "word"], "left")
-    rare = each.where(F.col("score").isNull()).drop("score").join(table.drop("uses"), ["before", "word"])
-    sums = [F.sum("score").alias("score"), F.count(F.lit(1)).alias("n")]
-    parts = each.where(F.col("score").isNotNull()).groupBy("key").agg(*sums).union(rare.groupBy("key").agg(*sums))
-    found = parts.groupBy(F.col("key").alias("found")).agg(F.exp(-F.sum("score") / F.sum("n")).alias("perplexity"))
-    slim = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
-    scored = write_table(slim.join(found, F.col("key").eqNullSafe(F.col("found")), "left").drop("found"), "perplexities")
+    slim = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    counts = write_table(count_runs(slim.join(sent_if_small(known.where(~held_out)), "key", "left_semi")), "trusted-runs")
+    found = perplexities(slim, counts)
+    scored = write_table(slim.drop("text").join(found, F.col("key").eqNullSafe(F.col("found")), "left").drop("found"), "perplexities")
 
     most = F.percentile_approx("perplexity", part, 10_000)
     limits = write_table(scored.join(known.where(held_out), "key", "left_semi").groupBy("lang").agg(most.alias("own")), "limits")
