@@ -6,12 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators._cols import as_list
+from lodestar.operators.spread import spread_join
 
 # Band tables with at most this many rows (counted) are broadcast; larger ones are
 # joined on value bins, so the range join is never planned as a nested loop.
 BROADCAST_BAND_LIMIT = 10_000
 
 
+def _bin(value: str, level: Column) -> Column:
+    return F.floor(F.col(value) / F.pow(F.lit(4.0), level)).cast("bigint")
+
+
+def banded_bins(bands: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Each band once per bin it touches, as ``_level`` and ``_bin``.
+
+    Bins of level n are 4^n wide. A band goes to the lowest level whose bins are as wide as
+    the band, so it touches two at most. Bands that don't overlap are then few in each bin,
+    however much their widths differ.
+    """
+    level = F.ceil(F.log(4.0, F.col(hi).cast("double") - F.col(lo) + 1)).cast("int")
+    leveled = bands.where(F.col(lo) <= F.col(hi)).withColumn("_level", level)
+    return leveled.withColumn("_bin", F.explode(F.sequence(_bin(lo, F.col("_level")), _bin(hi, F.col("_level")))))
+
+
 def range_lookup(df: DataFrame, value: str, bands: DataFrame, lo: str = "lo", hi: str = "hi",
                  on: list[str] | str | None = None, take: dict[str, str] | None = None,
                  defaults: dict[str, object] | None = None, max_bands: int = BROADCAST_BAND_LIMIT) -> DataFrame:
@@ -23,11 +40,8 @@ def range_lookup(df: DataFrame, value: str, bands: DataFrame, lo: str = "lo", hi
     is kept exactly once.
 
     The band table is broadcast only after checking it holds at most ``max_bands``
-    rows. A larger band table is joined by an equi-join on the equality keys and a
-    value bin: bins are as wide as the mean band, and each band is repeated once per
-    bin it touches. Since the bands' widths add up to ``n_bands`` mean widths, the
-    repeated table has at most three rows per band, and a row meets only the few
-    bands of its own bin, however the values are spread.
+    rows. Of a larger one, the distinct values look up their band by equi-joins on bins,
+    one for each magnitude of band width there is, and the rows then join their value.
     """
     on = as_list(on)
     take = take or {}
@@ -37,22 +51,17 @@ def range_lookup(df: DataFrame, value: str, bands: DataFrame, lo: str = "lo", hi
                          F.col(lo).alias("_band_lo"), F.col(hi).alias("_band_hi"),
                          *[F.col(c).alias(f"_band_take_{c}") for c in take])
     cond = (F.col(value) >= F.col("_band_lo")) & (F.col(value) <= F.col("_band_hi"))
-    if n_bands <= max_bands:
-        right = F.broadcast(right)
-    else:
-        valid = right.where(F.col("_band_lo") <= F.col("_band_hi"))
-        mean = valid.agg(F.avg(F.col("_band_hi") - F.col("_band_lo") + F.lit(1))).first()[0]
-        width = F.lit(max(1.0, float(mean or 1.0)))
-
-        def bin_of(c: Column) -> Column:
-            return F.floor(c / width).cast("bigint")
-
-        right = valid.withColumn("_band_bin", F.explode(F.sequence(bin_of(F.col("_band_lo")),
-                                                                   bin_of(F.col("_band_hi")))))
-        cond = cond & (bin_of(F.col(value)) == F.col("_band_bin"))
     for k in on:
         cond = cond & (F.col(k) == F.col(f"_band_{k}"))
-    joined = df.join(right, cond, "left")
+    if n_bands <= max_bands:
+        joined = df.join(F.broadcast(right), cond, "left")
+    else:
+        binned = banded_bins(right, "_band_lo", "_band_hi")
+        levels = [r[0] for r in binned.select("_level").distinct().collect()]  # 32 for 64-bit numbers
+        keys = list(dict.fromkeys([*on, value]))
+        asked = df.select(*keys).distinct().withColumn("_asked", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+        met = asked.join(binned, cond & (F.col("_asked") == F.col("_level")) & (_bin(value, F.col("_asked")) == F.col("_bin")))
+        joined = spread_join(df, met.select(*keys, *[f"_band_take_{c}" for c in take]), keys, "left")
     outs = []
     for c, out in take.items():
         col = F.col(f"_band_take_{c}")

@@ -20,7 +20,7 @@ from lodestar.operators.graph import (graph_active_edges, graph_aggregate_messag
                                       graph_join_vertices, graph_messages, graph_triplets,
                                       graph_vertices, star_edges, undirected)
 from lodestar.operators.ledger import apply_debits
-from lodestar.operators.lookup import range_lookup, scalar_lookup
+from lodestar.operators.lookup import banded_bins, range_lookup, scalar_lookup
 from lodestar.operators.propagate import min_propagation
 from lodestar.operators.reduce import nearest_active, priority_reduce
 from lodestar.operators.scan import running_total, sequence_number
@@ -198,6 +198,17 @@ def test_range_lookup_binned_matches_brute_force(spark):
         assert got == want
 
 
+def test_rows_meet_few_bands_however_widths_differ(spark):
+    narrow = spark.range(20_000).select((F.col("id") * 3).alias("lo"), (F.col("id") * 3 + 2).alias("hi"), F.col("id").alias("band"))
+    bands = narrow.union(spark.createDataFrame([(60_000, 10**15, -1)], "lo long, hi long, band long"))
+    binned = banded_bins(bands, "lo", "hi")
+    assert binned.groupBy("band").count().agg(F.max("count")).first()[0] <= 2
+    assert binned.groupBy("_level", "_bin").count().agg(F.max("count")).first()[0] <= 5
+    values = spark.createDataFrame([(v,) for v in (0, 2, 3, 59_999, 60_000, 10**15, 10**15 + 1, -1, None, 3)], "pos long")
+    got = sorted((str(r.pos), r.band) for r in range_lookup(values, "pos", bands, take={"band": "band"}, defaults={"band": -9}).collect())
+    assert got == sorted([("0", 0), ("2", 0), ("3", 1), ("3", 1), ("59999", 19_999), ("60000", -1), (str(10**15), -1), (str(10**15 + 1), -9), ("-1", -9), ("None", -9)])
+
+
 def test_star_edges(graph):
     v, _ = graph
     got = sorted((r["src_id"], r["dst_id"]) for r in star_edges(v, "id").collect())
