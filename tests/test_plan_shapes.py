@@ -77,3 +77,12 @@ def test_bucketed_and_plain_running_totals_agree(spark, data_root):
         a = {r["strike_id"]: r["run"] for r in plain.select("strike_id", "run").collect()}
         b = {r["strike_id"]: r["run"] for r in bucketed.select("strike_id", "run").collect()}
         assert a == b
+
+
+def test_a_range_that_begins_with_nulls_keeps_the_total_before_it(spark):
+    from lodestar.operators.scan import running_total
+
+    rows = [(i, 5 if i in (3, 4) else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, amount int")
+    found = {r["id"]: r["run"] for r in running_total(df, ["id"], "amount", None, "run", ranges=8).collect()}
+    assert found == {i: None if i < 3 else 5 if i == 3 else 10 for i in range(40)}
