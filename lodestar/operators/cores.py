@@ -30,8 +30,7 @@ def core_numbers(links: DataFrame, work_path: str, *, src: str = "src", dst: str
     both = folders.write(links.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(F.inline(F.array(*ends))).distinct(), "links")
     size = Observation("links")
     degrees = both.groupBy(F.col("u").alias("id")).agg(F.count_if(F.col("u") != F.col("v")).alias("degree"))
-    folders.writer(degrees.observe(size, F.sum("degree").alias("n")), "degrees").parquet(folders.path("degrees"))
-    degrees = folders.read(degrees, "degrees")
+    degrees = folders.write(degrees.observe(size, F.sum("degree").alias("n")), "degrees")
     total = size.get["n"] or 0
     pairs = both.where("u != v")
     sizes = degrees.where("degree > 0").select(F.col("id").alias("u"), F.col("degree").alias("n"))
@@ -43,9 +42,8 @@ def core_numbers(links: DataFrame, work_path: str, *, src: str = "src", dst: str
         sent = pairs.join(limits, "u") if total <= SMALL_INPUT_ROWS else spread_join(pairs, limits, "u", sizes=sizes, total=total)
         counted = sent.groupBy("v", "core").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(down))
         sunk = counted.groupBy(F.col("v").alias("u")).agg(F.max(F.least("core", "n")).alias("core"))
-        rest, name = Observation(f"limits_{rounds}"), f"limits-{rounds % 2}"
-        folders.writer(sunk.observe(rest, F.sum("core").alias("n")), name).parquet(folders.path(name))
-        limits = folders.read(sunk, name)
+        rest = Observation(f"limits_{rounds}")
+        limits = folders.write(sunk.observe(rest, F.sum("core").alias("n")), f"limits-{rounds % 2}")
         after = rest.get["n"] or 0
         if after == before:
             break
