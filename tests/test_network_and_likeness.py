@@ -82,3 +82,10 @@ def test_fields_of_undeclared_lines(spark, tmp_path):
         ("b.c[]", "null", 1, 1), ("b.c[]", "object", 1, 1), ("b.c[].d", "boolean", 1, 1), ("?", "number", 1, 1)}
     bad = spark.read.parquet(str(tmp_path / "out" / "valid=false"))
     assert sorted(r.line for r in bad.collect()) == sorted([*lines[4:11], lines[-1]])
+
+
+def test_sets_are_not_collected_for_a_broadcast(spark):
+    known = spark.createDataFrame([("a", ["x", "y"]), ("b", ["y", "z"])], "name string, spells array<string>")
+    found = closest_sets(spark.createDataFrame([("q", ["x", "y", "w"])], known.schema), known)
+    assert [(r["match"], r["n_shared"]) for r in found.orderBy("rank").collect()] == [("a", 2), ("b", 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
