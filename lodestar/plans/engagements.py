@@ -8,12 +8,17 @@ hub, connected groups) whose rounds are written to the checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import (graph_active_edges, graph_join_vertices, graph_messages,
                                       graph_triplets, graph_vertices, random_assign_edges,
                                       star_edges, undirected)
+from lodestar.operators.groups import TASK_LINKS, deal_groups
 from lodestar.operators.propagate import connected_components, graph_iterate, min_propagation
 from lodestar.operators.reduce import priority_reduce
 from lodestar.operators.scan import sequence_number
@@ -250,19 +255,35 @@ def engagement_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_components(spark, c, e, new_output_path(spark, "engagement_components"))
 
 
+def _rank_rounds(start: float, shares: list[float], damping: float) -> Callable[[pa.Table], pa.Table]:
+    """All rounds of ``build_rank`` over links whose groups are whole."""
+    def run(links: pa.Table) -> pa.Table:
+        ends = np.concatenate([links.column(c).to_numpy() for c in ("src_id", "dst_id")])
+        ids, senders = np.unique(ends, return_inverse=True)
+        receivers, sent = np.roll(senders, len(links)), np.bincount(senders)
+        rank = np.full(len(ids), start)
+        for share in shares:
+            rank = share + damping * np.bincount(receivers, (rank / sent)[senders])
+        return pa.table({"id": ids, "rank": rank})
+    return run
+
+
 def build_rank(spark: SparkSession, combatants: DataFrame, engagements: DataFrame, work_path: str,
-               damping: float = 0.85, rounds: int = 40) -> DataFrame:
+               damping: float = 0.85, rounds: int = 40, task_links: int = TASK_LINKS) -> DataFrame:
     """PageRank of living combatants over active engagements, which link both ways.
 
     Vertices without engagements pass their rank on to all vertices alike; that total is
     the global value of a round. They receive nothing else, so all have the same rank, which
     follows from that of the round before, and only linked vertices take part in the rounds.
+    So nothing else passes between groups that aren't linked: those of at most ``task_links``
+    links go through all rounds in one task, larger ones in rounds over all tasks.
     """
-    active = write_table(build_active(combatants, engagements).select("src_id", "dst_id"), "rank-links")
-    links = active.select(F.explode(F.array("src_id", "dst_id")).alias("_id")).groupBy("_id").agg(F.count(F.lit(1)).alias("links"))
+    small, large = deal_groups(build_active(combatants, engagements).select("src_id", "dst_id"), "src_id", "dst_id", task_links)
+    degrees = lambda links: links.select(F.explode(F.array("src_id", "dst_id")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    linked = degrees(small.select("src_id", "dst_id").union(large)).select(F.col("id").alias("_id"))
     ids = combatants.where("alive").select(F.col("combatant_id").alias("id")).distinct()
-    vertices = write_table(ids.join(links, F.col("id") == F.col("_id"), "left").select("id", "links"), "rank-vertices")
-    n, n_linked = vertices.agg(F.count(F.lit(1)), F.count("links")).first()
+    vertices = write_table(ids.join(linked, F.col("id") == F.col("_id"), "left").select("id", F.col("_id").isNotNull().alias("linked")), "rank-vertices")
+    n, n_linked = vertices.agg(F.count(F.lit(1)), F.count_if("linked")).first()
     if n == 0:
         return vertices.select(F.col("id").alias("combatant_id"), F.lit(0.0).alias("rank"))
     shares, alone = [], 1 / n
@@ -271,11 +292,12 @@ def build_rank(spark: SparkSession, combatants: DataFrame, engagements: DataFram
         alone = shares[-1]
     given = F.element_at(F.array(*map(F.lit, shares)), F.col("round"))
     state, _ = graph_iterate(
-        spark, vertices.where("links > 0").withColumn("rank", F.lit(1 / n)), active, work_path, cols=["rank", "links"], receiver_cols=[],
+        spark, degrees(large).withColumn("rank", F.lit(1 / n)), large, work_path, cols=["rank", "links"], receiver_cols=[],
         send={"share": F.col("sender_rank") / F.col("sender_links")}, aggs=[F.sum("share").alias("received")],
         updates={"rank": given + damping * F.col("received")}, src="src_id", dst="dst_id", max_rounds=rounds)
-    rest = vertices.where("links IS NULL").select("id", F.lit(alone).alias("rank"))
-    return state.select(F.col("id").alias("combatant_id"), "rank").union(rest)
+    within = small.groupBy("batch").applyInArrow(_rank_rounds(1 / n, shares, damping), "id long, rank double")
+    rest = vertices.where("NOT linked").select("id", F.lit(alone).alias("rank"))
+    return state.select("id", "rank").union(within).union(rest).withColumnRenamed("id", "combatant_id")
 
 
 def engagement_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,18 @@ def test_rank_matches_plain_rounds(spark):
         rank = {i: 0.15 / 7 + 0.85 * (sum(rank[a] / sent[a] for a, b in links if b == i) + lost / 7) for i in rank}
     got = {r.combatant_id: r["rank"] for r in engagements.build_rank(spark, c, e, new_output_path(spark, "rank-test"), rounds=6).collect()}
     assert got == pytest.approx(rank) and sum(got.values()) == pytest.approx(1)
+    # the group of 1-4 is too large for a task
+    ranked = engagements.build_rank(spark, c, e, new_output_path(spark, "rank-test"), rounds=6, task_links=2)
+    assert {r.combatant_id: r["rank"] for r in ranked.collect()} == pytest.approx(rank)
+
+
+def test_more_rank_rounds_take_no_more_jobs(spark):
+    c = spark.createDataFrame([(i, True) for i in range(5)], "combatant_id long, alive boolean")
+    e = spark.createDataFrame([(1, 1, 0, 1), (2, 1, 1, 2), (3, 1, 3, 3)], "engagement_id long, battle_id long, src_id long, dst_id long")
+    jobs = []
+    for rounds in (1, 9):
+        spark.sparkContext.setJobGroup(f"rank-{rounds}", "")
+        engagements.build_rank(spark, c, e, new_output_path(spark, "rank-test"), rounds=rounds).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rank-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
