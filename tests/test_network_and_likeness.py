@@ -39,9 +39,19 @@ def test_cores_match_peeling(spark, monkeypatch):
     links += [(500, 500), (None, 1), (2, None), (1, 2), (2, 1), (1, 2)]
     df = spark.createDataFrame(links, "src long, dst long")
     assert {tuple(r) for r in core_numbers(df, new_output_path(spark, "cores"))[0].collect()} == peeled(links)
+    assert {tuple(r) for r in core_numbers(df, new_output_path(spark, "cores"), task_links=0)[0].collect()} == peeled(links)
     monkeypatch.setattr("lodestar.operators.cores.SMALL_INPUT_ROWS", 0)
     assert {tuple(r) for r in core_numbers(df, new_output_path(spark, "cores"))[0].collect()} == peeled(links)
     assert core_numbers(df.limit(0), new_output_path(spark, "cores"))[0].count() == 0
+    # the dense part and the hub are too large for a task
+    cores, rounds = core_numbers(df, new_output_path(spark, "cores"), task_links=100)
+    assert {tuple(r) for r in cores.collect()} == peeled(links) and rounds > 0
+
+
+def test_cores_of_small_groups_take_no_rounds(spark):
+    chain = [(i, i + 1) for i in range(60)]
+    cores, rounds = core_numbers(spark.createDataFrame(chain, "src long, dst long"), new_output_path(spark, "cores"))
+    assert {tuple(r) for r in cores.collect()} == peeled(chain) and rounds == 0
 
 
 def test_strike_cores_of_a_table_folder(spark, data_root):
