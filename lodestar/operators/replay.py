@@ -62,10 +62,13 @@ def falls_in_order(balances: DataFrame, events: DataFrame, replayed_events: int
     """
     spark = events.sparkSession
     known = balances.select("id")
+    drawn = events.where("amount > 0")
+    # an account that outlasts all its events decides nothing
+    totals = drawn.groupBy(F.col("dst").alias("id")).agg(F.sum("amount").alias("drawn"))
+    mortal = balances.join(totals, "id").where("drawn >= balance").select(F.col("id").alias("dst"), F.col("balance").cast("long").alias("balance"))
     open_events = write_table(
-        events.where("amount > 0").join(known.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(balances.where("balance IS NOT NULL").withColumnRenamed("id", "dst"), "dst")
-        .select("at", "src", "dst", F.col("amount").cast("long").alias("amount"), F.col("balance").cast("long").alias("balance"), F.lit(False).alias("certain")), "replay-events")
+        drawn.join(mortal, "dst").join(known.withColumnRenamed("id", "src"), "src", "left_semi")
+        .select("at", "src", "dst", F.col("amount").cast("long").alias("amount"), "balance", F.lit(False).alias("certain")), "replay-events")
     limits = write_table(_limits(open_events), "replay-limits")
     settled = limits.where("lo = hi").select("id", F.col("lo").alias("fell"))
     while True:

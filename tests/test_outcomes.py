@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.replay import falls_in_order
 from lodestar.plans.outcomes import replay_strikes, strike_replay
 from lodestar.plans.strikes import dedup_strikes
+from lodestar.session import write_table
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -68,3 +69,12 @@ def test_strike_log_of_a_table_folder(spark, data_root):
     combatants = [tuple(r) for r in spark.read.parquet(f"{path}/combatants.parquet").select("combatant_id", "hp", "alive").collect()]
     strikes = [tuple(r) for r in dedup_strikes(spark, path).select("strike_id", "attacker_id", "target_id", "amount", "struck_at").collect()]
     assert {tuple(r) for r in strike_replay(spark, path).collect()} == played(combatants, strikes)[0]
+
+
+def test_accounts_that_outlast_their_events_are_left_out(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("lodestar.operators.replay.write_table", lambda df, name: written.append((name, t := write_table(df, name))) or t)
+    balances = spark.createDataFrame([(1, 5), (2, 100), (3, None), (4, 0)], "id long, balance int")
+    events = spark.createDataFrame([(1, 2, 1, 5), (2, 1, 2, 99), (3, 2, 3, 9), (4, 2, 4, 1), (5, 9, 1, 5)], "at long, src long, dst long, amount int")
+    assert {tuple(r) for r in falls_in_order(balances, events).collect()} == {(1, 1), (4, 4)}
+    assert {r["dst"] for r in written[0][1].collect()} == {1, 4}
