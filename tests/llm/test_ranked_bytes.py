@@ -35,6 +35,17 @@ def test_ids_equal_the_library(codec, library):
     assert [codec.decode(ids) for ids in codec.encode(texts)] == [t.encode() for t in texts]
 
 
+def test_words_met_again_are_not_merged_again(library, monkeypatch):
+    monkeypatch.setattr(ranked_bytes, "CACHED_WORDS", 6)
+    codec, merged = ranked_bytes.RankedBytes(ranked_bytes.rank_path()), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda word, *a: merged.append(word) or merge(word, *a))
+    for i in range(20):  # made-up words: one in every text, four in one text each
+        text = "qzxkvjw" + "".join(f" {c}qxz{'abcdefghijklmnopqrst'[i]}vk" for c in "wxyz")
+        assert codec.encode([text]) == [library.encode_ordinary(text)]
+    assert merged.count(b"qzxkvjw") == 1 and len(merged) == 81
+
+
 def test_odd_rows_and_tables(spark, codec):
     rows = [(1, "one two", "x"), (1, "one two", "x"), (None, "é 日本", None), (2, None, "y"), (3, "", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
