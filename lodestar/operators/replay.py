strike_replay: number the log in one shuffle, limits only for large groups

Symptom: The replay read the strike log and its own intermediate tables many times, and removed repeated strikes twice.
Evidence: 3.5 million strikes took 63.4 million rows read, 957 MB shuffled and 1375 CPU seconds a GB. Counting the log first repeated the removal of copies, numbering shuffled it a second time, and running totals were worked out for groups that are replayed anyway.
Fix: Rows are sorted by ranges once and numbered by their place in their range. Groups are found from one row per pair of combatants, and earliest and latest falls are only worked out for groups too large to replay in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2358 -> 2208 s, shuffle 10.53 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 5.61 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9718 -> 7851 s, shuffle 66.35 -> 49.21 GB, spill 1.75 -> 0.36 GB, read 43.82 -> 36.57 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 943 -> 1074 MB; with hot keys, at 1 GB of input CPU 2441 -> 2456 s, shuffle 12.81 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 7.97 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 774 -> 774 MB.

@@ -9,7 +9,7 @@ one after either side's latest is ruled out, and each round narrows the limits.
 
 Accounts whose fall is open fall apart into groups that do not touch each other. Groups
 with few events are replayed event by event, each in one task, which also ends long chains
-of falls at once; the rounds go on for the others.
+of falls at once. Limits are worked out only for the accounts of the other groups.
 """
 
 from __future__ import annotations
@@ -52,6 +52,24 @@ def _limits(events: DataFrame) -> DataFrame:
     return sums.groupBy(F.col("dst").alias("id")).agg(*first).where("lo IS NOT NULL")
 
 
+def _replay_groups(events: DataFrame, replayed_events: int) -> tuple[DataFrame, DataFrame | None]:
+    """Falls within the groups of at most ``replayed_events`` events, and the events of the
+    other groups, if there are any."""
+    pairs = write_table(events.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("drawn"), F.min("balance").alias("balance")), "replay-pairs")
+    open_ids = pairs.groupBy("dst").agg(F.sum("drawn").alias("drawn"), F.min("balance").alias("balance")).where("drawn >= balance").select("dst")
+    sources = open_ids.select(F.col("dst").alias("src"), F.lit(True).alias("src_open"))
+    # a side that outlasts its events or is settled ties no groups together
+    links = write_table(pairs.join(open_ids, "dst", "left_semi").join(sources, "src", "left")
+                        .select(F.when(F.col("src_open"), F.col("src")).otherwise(F.col("dst")).alias("src"), "dst", "n"), "replay-links")
+    groups = connected_components(events.sparkSession, links, new_output_path(events.sparkSession, "replay-groups"))[0].withColumnRenamed("id", "dst")
+    sizes = links.join(groups, "dst").groupBy("component").agg(F.sum("n").alias("n"))
+    labels = write_table(groups.join(sizes, "component"), "replay-labels")
+    small = events.join(labels.where(F.col("n") <= replayed_events), "dst").select("component", "at", "src", "dst", "amount", "balance")
+    falls = write_table(small.groupBy("component").applyInArrow(_replay, "id long, fell long"), "replay-falls")
+    large = labels.where(F.col("n") > replayed_events).select("dst")
+    return falls, None if large.isEmpty() else events.join(large, "dst", "left_semi")
+
+
 def falls_in_order(balances: DataFrame, events: DataFrame, replayed_events: int = REPLAYED_EVENTS) -> DataFrame:
     """``id, fell`` for every account that falls: the ``at`` of the event that felled it.
 
@@ -60,7 +78,6 @@ def falls_in_order(balances: DataFrame, events: DataFrame, replayed_events: int
     ``amount``. Events of amount 0 or less draw nothing, those of unknown accounts don't
     count. An account falls when its balance reaches 0 or less.
     """
-    spark = events.sparkSession
     known = balances.select("id")
     drawn = events.where("amount > 0")
     # an account that outlasts all its events decides nothing
@@ -69,33 +86,23 @@ def falls_in_order(balances: DataFrame, events: DataFrame, replayed_events: int
     open_events = write_table(
         drawn.join(mortal, "dst").join(known.withColumnRenamed("id", "src"), "src", "left_semi")
         .select("at", "src", "dst", F.col("amount").cast("long").alias("amount"), "balance", F.lit(False).alias("certain")), "replay-events")
-    limits = write_table(_limits(open_events), "replay-limits")
-    settled = limits.where("lo = hi").select("id", F.col("lo").alias("fell"))
-    while True:
+    settled, open_events = _replay_groups(open_events, replayed_events)
+    told = False
+    while open_events is not None:
+        open_events = write_table(open_events, "replay-events")
+        narrower = write_table(_limits(open_events), "replay-limits")
+        settled = settled.union(narrower.where("lo = hi").select("id", F.col("lo").alias("fell")))
+        # senders that are settled keep their limits
+        limits = write_table(narrower.union(settled.select("id", "fell", F.col("fell").alias("hi")).join(narrower, "id", "left_anti")), "replay-limits")
         sides = [limits.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "lo", "hi")]) for side in ("src", "dst")]
         # only events on accounts whose fall is still open decide anything
         judged = (open_events.join(sides[1].where("dst_hi IS NULL OR dst_lo < dst_hi"), F.col("dst") == F.col("dst_id"))
                   .join(sides[0], F.col("src") == F.col("src_id"), "left")
                   .where("(dst_hi IS NULL OR at <= dst_hi) AND (src_hi IS NULL OR at <= src_hi)"))
         certain = (F.col("at") <= F.col("dst_lo")) & (F.col("src_lo").isNull() | (F.col("at") <= F.col("src_lo")))
-        src_open = F.col("src_lo").isNotNull() & (F.col("src_hi").isNull() | (F.col("src_lo") < F.col("src_hi")))
-        open_events = write_table(judged.select("at", "src", "dst", "amount", "balance", certain.alias("certain"), src_open.alias("src_open")), "replay-events")
-        if open_events.isEmpty():
-            return settled
-
-        # a side that is settled ties no groups together
-        links = open_events.select(F.when(F.col("src_open"), F.col("src")).otherwise(F.col("dst")).alias("src"), "dst").distinct()
-        groups = connected_components(spark, links, new_output_path(spark, "replay-groups"))[0]
-        grouped = write_table(open_events.join(groups.withColumnRenamed("id", "dst"), "dst"), "replay-grouped")
-        small = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= replayed_events).select("component")
-        replayed = write_table(grouped.join(small, "component").select("component", "at", "src", "dst", "amount", "balance")
-                               .groupBy("component").applyInArrow(_replay, "id long, fell long"), "replay-falls")
-        settled = settled.union(replayed)
-        open_events = grouped.join(small, "component", "left_anti").select("at", "src", "dst", "amount", "balance", "certain")
-        if open_events.isEmpty():
-            return settled
-        open_events = write_table(open_events, "replay-events")
-        narrower = write_table(_limits(open_events), "replay-limits")
-        settled = settled.union(narrower.where("lo = hi").select("id", F.col("lo").alias("fell")))
-        # senders that are settled keep their limits
-        limits = write_table(narrower.union(settled.select("id", "fell", F.col("fell").alias("hi")).join(narrower, "id", "left_anti")), "replay-limits")
+        open_events = judged.select("at", "src", "dst", "amount", "balance", certain.alias("certain"))
+        if told:  # the first limits know of no certain events, so they split no group
+            replayed, open_events = _replay_groups(write_table(open_events, "replay-events"), replayed_events)
+            settled = settled.union(replayed)
+        told = True
+    return settled

@@ -30,7 +30,7 @@ def is_small(df: DataFrame, limit: int = SMALL_INPUT_ROWS) -> bool:
     return df.count() <= limit
 
 
-def in_ranges(df: DataFrame, keys: list[str], ranges: int | None = None, name: str = "_range") -> DataFrame:
+def in_ranges(df: DataFrame, keys: list[str | Column], ranges: int | None = None, name: str = "_range") -> DataFrame:
     """``df`` dealt to tasks by ranges of the composite key ``keys``, with the number of
     the range as column ``name``: lower ranges hold lower keys, and a key prefix with
     many rows spreads over many ranges. ``ranges`` defaults to the shuffle partition count.
@@ -90,5 +90,19 @@ def running_total(df: DataFrame, order_by: list, value: str | Column | None = No
 def sequence_number(df: DataFrame, order_by: list, name: str = "seq",
                     ranges: int | None = None) -> DataFrame:
     """Number all rows 1..n without gaps or repeats in ``order_by`` order (which must
-    be a total order of non-null keys)."""
-    return running_total(df, order_by, None, None, name, ranges)
+    be a total order of non-null keys).
+
+    The rows are sorted by ranges and written with their place in their range; a row's
+    number is that place after all rows of lower ranges. ``ranges=0`` takes the shuffle
+    partition count without counting the rows first, for a ``df`` that is costly to work
+    out twice.
+    """
+    order = [as_col(o) for o in order_by]
+    if ranges is None and is_small(df):
+        return df.select("*", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(name))
+    place = F.monotonically_increasing_id() % 2**33  # the bits above hold the task's number
+    placed = write_table(in_ranges(df, order, ranges, "_b").sortWithinPartitions(*order).withColumn("_place", place), "ranges")
+    counts = placed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_b", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(offsets), "_b").select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))

@@ -78,3 +78,20 @@ def test_accounts_that_outlast_their_events_are_left_out(spark, monkeypatch):
     events = spark.createDataFrame([(1, 2, 1, 5), (2, 1, 2, 99), (3, 2, 3, 9), (4, 2, 4, 1), (5, 9, 1, 5)], "at long, src long, dst long, amount int")
     assert {tuple(r) for r in falls_in_order(balances, events).collect()} == {(1, 1), (4, 4)}
     assert {r["dst"] for r in written[0][1].collect()} == {1, 4}
+
+
+def test_small_groups_need_no_limits(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("lodestar.operators.replay.write_table", lambda df, name: written.append(name) or write_table(df, name))
+    balances = spark.range(5).select("id", F.lit(10).alias("balance"))
+    assert falls_in_order(balances, spark.createDataFrame(chain(4), "at long, src long, dst long, amount int")).count() == 2
+    assert written.count("replay-events") == 1 and "replay-limits" not in written
+
+
+@pytest.mark.parametrize("replayed", [500_000, 0])
+def test_unknown_and_repeated_accounts(spark, replayed):
+    """Events without a known side don't count; those on an account listed twice count twice."""
+    balances = spark.createDataFrame([(1, 50), (2, 10), (2, 10), (3, 10), (None, 5)], "id long, balance int")
+    events = spark.createDataFrame([(1, None, 3, 10), (2, 1, None, 10), (3, 9, 3, 10), (4, 1, 2, 5), (5, 1, 2, 5), (6, 1, 3, None), (7, 2, 3, 10)],
+                                   "at long, src long, dst long, amount int")
+    assert {tuple(r) for r in falls_in_order(balances, events, replayed).collect()} == {(2, 4)}

@@ -47,8 +47,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tables):
 
 
 def test_global_numbering_is_not_one_task(spark, tables):
-    """Rows are numbered in a window partitioned by bucket; only the per-bucket
-    totals (one row per bucket) meet in a single partition."""
+    """Rows are numbered within their bucket; only the per-bucket totals (one row per
+    bucket) meet in a single partition, and the written rows are not shuffled again."""
     from pyspark.sql import functions as F
 
     from lodestar.operators.scan import sequence_number
@@ -60,6 +60,7 @@ def test_global_numbering_is_not_one_task(spark, tables):
     for i, ln in enumerate(lines):
         if "Exchange SinglePartition" in ln:
             assert "HashAggregate(keys=[_b" in lines[i + 1], "\n".join(lines)
+    assert "SortMergeJoin" not in "\n".join(lines) and sum("hashpartitioning" in ln for ln in lines) == 1
 
 
 def test_bucketed_and_plain_running_totals_agree(spark, data_root):
