killing_strikes: count strikes per target once, cut only busy targets into ranges

Symptom: The strikes were scanned again for totals, for sizes and for each step of the running sum, and victims' strikes were shuffled three times.
Evidence: 3.5 million strikes took 28.5 million rows read and 412 MB shuffled. All victims' strikes were dealt by ranges, which only helps targets with more strikes than an even share of a task.
Fix: One pass gives each target's total and number of strikes. The join takes its sizes from there, and the running sum uses a plain window except for the busy targets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 775 s, shuffle 4.23 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.97 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3438 -> 2423 s, shuffle 26.11 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 20.09 -> 18.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 706 -> 537 MB; with hot keys, at 1 GB of input CPU 899 -> 759 s, shuffle 4.32 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -30,6 +30,17 @@ def is_small(df: DataFrame, limit: int = SMALL_INPUT_ROWS) -> bool:
     return df.count() <= limit
 
 
+def busy_groups(sizes: DataFrame) -> DataFrame | None:
+    """The groups of ``sizes``, with their row counts ``n``, that hold more than an even
+    share of a shuffle partition: at most as many as there are partitions. None if there
+    are none, or if all rows together are few enough for one task."""
+    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    if (total or 0) <= SMALL_INPUT_ROWS or largest * parts <= total:
+        return None
+    return sizes.where(F.col("n") * parts > total).drop("n")
+
+
 def in_ranges(df: DataFrame, keys: list[str | Column], ranges: int | None = None, name: str = "_range") -> DataFrame:
     """``df`` dealt to tasks by ranges of the composite key ``keys``, with the number of
     the range as column ``name``: lower ranges hold lower keys, and a key prefix with
@@ -40,19 +51,31 @@ def in_ranges(df: DataFrame, keys: list[str | Column], ranges: int | None = None
 
 
 def running_totals(df: DataFrame, order_by: list, values: dict[str, Column],
-                   partition_by: list | str | None = None, ranges: int | None = None) -> DataFrame:
+                   partition_by: list | str | None = None, ranges: int | None = None,
+                   sizes: DataFrame | None = None) -> DataFrame:
     """Inclusive running sums within ``partition_by`` groups, in ``order_by`` order, one
     ``bigint`` column for each of ``values``.
 
     ``order_by`` must be a total order within each group (end it with a unique key),
     nulls first; rows are then summed exactly and repeatably. Without an explicit
     ``ranges`` count, an input of at most ``SMALL_INPUT_ROWS`` rows is summed by a plain
-    window per group.
+    window per group, as it is with one range.
+
+    ``sizes`` may give each group and its row count ``n``, where the caller has them. Then only
+    the groups that are too large for an even share of a task are cut into ranges.
     """
+    if sizes is not None:
+        busy = busy_groups(sizes)
+        if busy is None:
+            return running_totals(df, order_by, values, partition_by, 1)
+        few = F.broadcast(busy.toDF(*[f"_busy_{c}" for c in busy.columns]))
+        same = [as_col(g).eqNullSafe(F.col(c)) for g, c in zip(as_list(partition_by), few.columns, strict=True)]
+        return (running_totals(df.join(few, same, "left_anti"), order_by, values, partition_by, 1)
+                .union(running_totals(df.join(few, same, "left_semi"), order_by, values, partition_by, 0)))
     group = [as_col(g) for g in as_list(partition_by)]
     order = [as_col(o) for o in order_by]
     values = {name: v.cast("bigint") for name, v in values.items()}
-    if ranges is None and is_small(df):
+    if ranges == 1 or ranges is None and is_small(df):
         w = (Window.partitionBy(*group).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return df.select("*", *[F.sum(v).over(w).cast("bigint").alias(name) for name, v in values.items()])
@@ -82,9 +105,9 @@ def running_totals(df: DataFrame, order_by: list, values: dict[str, Column],
 
 def running_total(df: DataFrame, order_by: list, value: str | Column | None = None,
                   partition_by: list | str | None = None, name: str = "running",
-                  ranges: int | None = None) -> DataFrame:
+                  ranges: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
     """``running_totals`` of one ``value``, or of 1 per row when ``None``."""
-    return running_totals(df, order_by, {name: F.lit(1) if value is None else as_col(value)}, partition_by, ranges)
+    return running_totals(df, order_by, {name: F.lit(1) if value is None else as_col(value)}, partition_by, ranges, sizes)
 
 
 def sequence_number(df: DataFrame, order_by: list, name: str = "seq",

@@ -286,12 +286,10 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each combatant killed by the log, the strike whose running damage first
     reached its starting hit points.
 
-    The positive deduplicated strikes are written once; the victims (alive before,
-    killed by their debit total) and their debits are read from that copy, and
-    the victims' debits are written again before the running sum, which samples
-    and scans its input more than once. The running sum per victim is an exact
-    range-bucketed scan, so a hub taking a large share of all hits is spread over
-    many tasks.
+    The positive deduplicated strikes are written once, and so are their total and number
+    per target. The totals give the victims (alive before, killed by their debit total),
+    the numbers tell which targets have too many strikes for one task: only their strikes
+    are spread and summed by ranges.
     """
     from lodestar.operators.ledger import apply_debits, debit_totals
 
@@ -300,14 +298,17 @@ def killing_strikes(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .select("strike_id", "attacker_id", "target_id", "struck_at", "amount"), f"{run}/debits")
     combatants = read_table(spark, tables_dir, "combatants").select(
         "combatant_id", "hp", F.col("alive").alias("_before"), "alive", "dist")
-    after = apply_debits(combatants, debit_totals(pos, "target_id", "amount", out_key="combatant_id"),
-                         "combatant_id", "hp", "alive", "dist")
+    totals = write_table(debit_totals(pos, "target_id", "amount", out_key="combatant_id", count_name="n"), f"{run}/totals")
+    sizes = totals.select(F.col("combatant_id").alias("target_id"), "n")
+    after = apply_debits(combatants, totals, "combatant_id", "hp", "alive", "dist")
     victims = (after.where(F.coalesce(F.col("_before"), F.lit(False)) & ~F.coalesce(F.col("alive"), F.lit(True)))
                .select(F.col("combatant_id").alias("target_id")).join(
                    combatants.select(F.col("combatant_id").alias("target_id"), F.col("hp").alias("start_hp")),
                    "target_id"))
-    debits = write_table(spread_join(pos, victims, "target_id"), f"{run}/victim_debits")
-    run_sum = running_total(debits, [F.col("struck_at"), F.col("strike_id")], "amount", ["target_id"], "_run")
+    victims = write_table(victims.join(sizes, "target_id"), f"{run}/victims")
+    debits = write_table(spread_join(pos, victims.drop("n"), "target_id", sizes=sizes), f"{run}/victim_debits")
+    run_sum = running_total(debits, [F.col("struck_at"), F.col("strike_id")], "amount", ["target_id"], "_run",
+                            sizes=victims.select("target_id", "n"))
     hit = run_sum.where(F.col("_run") >= F.col("start_hp"))
     first = hit.groupBy("target_id").agg(
         F.min(F.struct("struck_at", "strike_id", "attacker_id", "_run", "start_hp")).alias("_k"))

@@ -87,3 +87,22 @@ def test_a_range_that_begins_with_nulls_keeps_the_total_before_it(spark):
     df = spark.createDataFrame(rows, "id long, amount int")
     found = {r["id"]: r["run"] for r in running_total(df, ["id"], "amount", None, "run", ranges=8).collect()}
     assert found == {i: None if i < 3 else 5 if i == 3 else 10 for i in range(40)}
+
+
+def test_only_busy_groups_are_cut_into_ranges(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from lodestar.operators import scan
+
+    written = []
+    monkeypatch.setattr(scan, "SMALL_INPUT_ROWS", 10)
+    monkeypatch.setattr(scan, "write_table", lambda df, name: written.append(df.count()) or df.localCheckpoint())
+    g = F.when(F.col("id") % 5 == 0, -1).when(F.col("id") % 5 > 1, F.col("id") % 50)  # -1 and null hold a fifth each
+    rows = spark.range(1000).select("id", g.alias("g"))
+    sizes = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    plain = scan.running_total(rows, ["id"], "id", "g", "run", ranges=1)
+    assert sorted(map(str, scan.running_total(rows, ["id"], "id", "g", "run", sizes=sizes).collect())) == sorted(map(str, plain.collect()))
+    assert written == [400]
+    even = sizes.where("n < 100")
+    scan.running_total(rows.join(even, "g", "left_semi"), ["id"], "id", "g", "run", sizes=even).collect()
+    assert written == [400]
